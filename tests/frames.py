@@ -25,12 +25,19 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _missing(v) -> bool:
+    try:
+        return v is None or bool(pd.isna(v))
+    except (TypeError, ValueError):
+        return False
+
+
 def _sort_key(frame: pd.DataFrame) -> pd.DataFrame:
     keys = frame.copy()
     for c in keys.columns:
         if keys[c].dtype.kind == "f":
             keys[c] = keys[c].round(6)
-        keys[c] = keys[c].map(lambda v: (0, "") if v is None or (isinstance(v, float) and math.isnan(v)) else (1, v))
+        keys[c] = keys[c].map(lambda v: (0, "") if _missing(v) else (1, v))
     return keys
 
 
@@ -57,6 +64,5 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rtol: float =
             assert len(bad) == 0, f"column {c}: {len(bad)} mismatches, first rows {bad[:5]}: {av[bad[:5]]} vs {ev[bad[:5]]}"
         else:
             mism = [i for i, (x, y) in enumerate(zip(av, ev))
-                    if not ((x is None or (isinstance(x, float) and math.isnan(x))) and
-                            (y is None or (isinstance(y, float) and math.isnan(y)))) and x != y]
+                    if not (_missing(x) and _missing(y)) and (_missing(x) or _missing(y) or x != y)]
             assert not mism, f"column {c}: {len(mism)} mismatches, first {[(av[i], ev[i]) for i in mism[:3]]}"
