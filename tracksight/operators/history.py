@@ -53,7 +53,8 @@ def history_columns(keys: Sequence[str], order: Sequence[str | Column],
                     features: Sequence[str], lags: int = 0,
                     differences: bool = False,
                     lengths: Sequence[int] = (),
-                    panel_average: bool = False) -> tuple[dict[str, Column], FeatureCatalog]:
+                    panel_average: bool = False) -> tuple[dict[str, Column], dict[str, Column],
+                                                          FeatureCatalog]:
     """Column expressions of a history-feature family, and their catalog.
 
     * ``{f}_lag_{k}`` for k = 1..lags
@@ -63,22 +64,26 @@ def history_columns(keys: Sequence[str], order: Sequence[str | Column],
       length above ``lags + 1`` is capped there, as only that much history is
       materialised as lag features.
     * ``pred_moving_ave_{f}``: mean of the current row and all ``lags`` lags.
+
+    Returns the window columns, the columns derived from them (differences
+    refer to the lag columns by name, so each lag is computed once) and the
+    catalog.
     """
     if lags < 0:
         raise ValueError("lags must be non-negative")
     w = series_window(keys, order)
-    cols: dict[str, Column] = {}
+    window_cols: dict[str, Column] = {}
+    derived: dict[str, Column] = {}
     cat_lags: dict[str, tuple[str, ...]] = {}
     cat_diffs: dict[str, tuple[str, ...]] = {}
     cat_avgs: dict[str, tuple[str, ...]] = {}
     for f in features:
         lag_cols = {lag_name(f, k): F.lag(F.col(f), k).over(w) for k in range(1, lags + 1)}
-        cols.update(lag_cols)
+        window_cols.update(lag_cols)
         cat_lags[f] = tuple(lag_cols)
         if differences:
-            diffs = {diff_name(f, k): F.col(f) - F.lag(F.col(f), k).over(w)
-                     for k in range(1, lags + 1)}
-            cols.update(diffs)
+            diffs = {diff_name(f, k): F.col(f) - F.col(lag_name(f, k)) for k in range(1, lags + 1)}
+            derived.update(diffs)
             cat_diffs[f] = tuple(diffs)
         avgs: dict[str, Column] = {}
         for length in lengths:
@@ -91,19 +96,22 @@ def history_columns(keys: Sequence[str], order: Sequence[str | Column],
             avgs[panel_average_name(f)] = F.avg(F.col(f)).over(
                 w.rowsBetween(-lags, Window.currentRow))
         if avgs:
-            cols.update(avgs)
+            window_cols.update(avgs)
             cat_avgs[f] = tuple(avgs)
-    return cols, FeatureCatalog(cat_lags, cat_diffs, cat_avgs)
+    return window_cols, derived, FeatureCatalog(cat_lags, cat_diffs, cat_avgs)
 
 
 def add_history(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                 features: Sequence[str], lags: int = 0, differences: bool = False,
                 lengths: Sequence[int] = (),
                 panel_average: bool = False) -> tuple[DataFrame, FeatureCatalog]:
-    """Append a history-feature family to ``df`` in one ``select``."""
-    cols, catalog = history_columns(keys, order, features, lags, differences, lengths,
-                                    panel_average)
-    return df.select("*", *[c.alias(n) for n, c in cols.items()]), catalog
+    """Append a history-feature family to ``df``: one ``Window``, then one projection."""
+    window_cols, derived, catalog = history_columns(keys, order, features, lags, differences,
+                                                    lengths, panel_average)
+    out = df.select("*", *[c.alias(n) for n, c in window_cols.items()])
+    if derived:
+        out = out.select("*", *[c.alias(n) for n, c in derived.items()])
+    return out, catalog
 
 
 def lag_features(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
@@ -115,9 +123,8 @@ def lag_features(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
 def lag_differences(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                     features: Sequence[str], lags: int) -> tuple[DataFrame, FeatureCatalog]:
     """``f - lag_k(f)`` for k = 1..``lags``; NULL when either side is NULL."""
-    cols, catalog = history_columns(keys, order, features, lags, differences=True)
-    keep = {n: c for n, c in cols.items() if n in set(catalog.difference_names())}
-    return df.select("*", *[c.alias(n) for n, c in keep.items()]), \
+    out, catalog = add_history(df, keys, order, features, lags=lags, differences=True)
+    return out.select(*df.columns, *catalog.difference_names()), \
         FeatureCatalog(differences=catalog.differences)
 
 
@@ -126,9 +133,8 @@ def moving_averages(df: DataFrame, keys: Sequence[str], order: Sequence[str | Co
                     lags: int | None = None) -> tuple[DataFrame, FeatureCatalog]:
     """Trailing means over ``L`` rows for each length ``L``."""
     depth = lags if lags is not None else max(lengths) - 1
-    cols, catalog = history_columns(keys, order, features, depth, lengths=lengths)
-    keep = {n: c for n, c in cols.items() if n in set(catalog.average_names())}
-    return df.select("*", *[c.alias(n) for n, c in keep.items()]), \
+    out, catalog = add_history(df, keys, order, features, lags=depth, lengths=lengths)
+    return out.select(*df.columns, *catalog.average_names()), \
         FeatureCatalog(averages=catalog.averages)
 
 

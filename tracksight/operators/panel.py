@@ -183,8 +183,8 @@ def panel_features(labelled: DataFrame, features: Sequence[str] = NUMERIC_COLUMN
     Lags count rows, so a month removed earlier is skipped.  Returns the
     frame, the history catalog and the names of the recency columns.
     """
-    cols, catalog = history_columns([ACCOUNT], account_order(), features, lags=lags,
-                                    panel_average=True)
+    cols, _, catalog = history_columns([ACCOUNT], account_order(), features, lags=lags,
+                                       panel_average=True)
     recency = recency_columns()
     df = labelled.select("*", *[c.alias(n) for n, c in cols.items()],
                          *[c.alias(n) for n, c in recency.items()])
