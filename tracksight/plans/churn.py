@@ -33,10 +33,12 @@ from tracksight.session import workspace
 KEYS = (P.ACCOUNT, P.SNAPSHOT)
 #: Weight of positive training rows in the two model variants.
 FULL_WEIGHT, LAGS_WEIGHT = 1.5, 2.5
+#: Bumped whenever features or training change, so older saved runs are not reused.
+MODEL_VERSION = 1
 
 
 def _tag(*parts: object) -> str:
-    return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:12]
+    return hashlib.sha1("|".join(map(str, (MODEL_VERSION, *parts))).encode()).hexdigest()[:12]
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,7 @@ def train_churn(spark: SparkSession, data_dir: str, lags_only: bool = False,
 
 
 def _score(model: BoostedModel, df: DataFrame) -> DataFrame:
-    p = model.probability(df.select(*KEYS, "split", P.TARGET, *model.features))
+    p = model.probability(df.select(*dict.fromkeys([*KEYS, "split", P.TARGET, *model.features])))
     return p.select(*KEYS, "split", P.TARGET, "churn_probability",
                     (F.col("churn_probability") >= F.lit(model.threshold)).cast("int")
                     .alias("predicted"))
@@ -190,8 +192,12 @@ def train_churn_model_lags_only_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def churn_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End to end: train (weight 1.5), report train and validation, write explanations."""
-    run = train_churn(spark, data_dir)
+    """End to end: train (weight 1.5), report train and validation, write explanations.
+
+    A run saved for the same data and settings is reused: training is
+    deterministic, so it is the model this job would fit.
+    """
+    run = load_or_train(spark, data_dir)
     out = f"{run.path}/report"
     attr = attributions(spark, run)
     attr.write.mode("overwrite").parquet(f"{out}/attributions")
@@ -223,7 +229,8 @@ def score_active_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     unlabelled = P.exclude_gap_accounts(loaded_panel(spark, data_dir))
     feats, _, _ = P.panel_features(unlabelled)
     active = latest_rows(feats).where(F.col(P.EQUITY) >= F.lit(P.ACTIVE_EQUITY))
-    scored = saved.probability(active.select(*KEYS, P.EQUITY, *saved.features)).select(
+    cols = list(dict.fromkeys([*KEYS, P.EQUITY, *saved.features]))
+    scored = saved.probability(active.select(*cols)).select(
         *KEYS, P.EQUITY, "churn_probability",
         (F.col("churn_probability") >= F.lit(saved.threshold)).cast("int").alias("predicted"))
     path = f"{run.path}/active_scores"
