@@ -186,6 +186,7 @@ def panel_features(labelled: DataFrame, features: Sequence[str] = NUMERIC_COLUMN
     cols, _, catalog = history_columns([ACCOUNT], account_order(), features, lags=lags,
                                        panel_average=True)
     recency = recency_columns()
-    df = labelled.select("*", *[c.alias(n) for n, c in cols.items()],
+    ordered = [*catalog.lag_names(), *catalog.average_names()]
+    df = labelled.select("*", *[cols[n].alias(n) for n in ordered],
                          *[c.alias(n) for n, c in recency.items()])
     return df, catalog, tuple(recency)
