@@ -65,3 +65,10 @@ def duck_views(folder: str):
 @pytest.fixture(scope="session")
 def duck001(sf001):
     return duck_views(sf001)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request):
+    """(folder, DuckDB views) for the sample tables and for the odd copy with nulls and repeats."""
+    folder = data_dir(request.param)
+    return folder, duck_views(folder)
