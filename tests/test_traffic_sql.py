@@ -32,3 +32,19 @@ def test_matches_reference_sql(spark, tables, name):
     actual = JOBS[name](spark, folder).toPandas()
     expected = duck.execute(reference_sql(name)).df()
     assert_same_rows(actual, expected)
+
+
+def test_approximate_distinct_users_stay_within_bound(spark, tables):
+    from pyspark.sql import functions as F
+    folder, _ = tables
+    approx = traffic.approx_bucket_distinct_users_job(spark, folder)
+    exact = traffic.bucket_aggregate_job(spark, folder).select(
+        "route", "interval_window_30_sec", "user_id_size", "user_id_nunique")
+    both = approx.join(exact, ["route", "interval_window_30_sec"], "full")
+    assert both.where(F.col("approx_users").isNull() | F.col("user_id_nunique").isNull()).count() == 0
+    assert both.where(F.col("requests") != F.col("user_id_size")).count() == 0
+    small = both.where(F.col("user_id_nunique") <= 1)
+    assert small.where(F.col("approx_users") != F.col("user_id_nunique")).count() == 0
+    off = both.where(F.abs(F.col("approx_users") - F.col("user_id_nunique"))
+                     > 0.05 * F.col("user_id_nunique"))
+    assert off.count() == 0
