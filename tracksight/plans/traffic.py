@@ -240,5 +240,7 @@ def traffic_exploration(requests: DataFrame, out_dir: str | None = None) -> Data
 
 def traffic_exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration report; side tables go to the session workspace."""
+    import hashlib
+    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
     return traffic_exploration(requests_table(spark, data_dir),
-                               workspace(spark, "traffic_exploration"))
+                               workspace(spark, "traffic_exploration", tag))
