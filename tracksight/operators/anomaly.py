@@ -7,6 +7,7 @@ quantile of the scores, otherwise it is +1.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -62,3 +63,39 @@ def anomalous_series(flagged: DataFrame, dimensions: Sequence[str], flag: str =
     counts = (flagged.where(F.col(flag) == FLAGGED).groupBy(*dimensions)
               .agg(F.count(F.lit(1)).alias(out)))
     return flagged.join(counts, list(dimensions), "inner")
+
+
+#: Above this many rows the exact quantile is found by bracketing, not ``percentile``.
+BRACKET_ROWS = 5_000_000
+
+
+def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 1_000_000,
+                   bracket_rows: int = BRACKET_ROWS) -> float | None:
+    """The linear-interpolation ``q`` quantile of a column, exactly, as a number.
+
+    Small inputs use ``percentile``.  Large ones avoid its per-distinct-value
+    buffer: a quantile sketch with rank error ``1/accuracy`` brackets the two
+    order statistics needed, one count gives the rank of the bracket's lower
+    edge, and only the rows inside the bracket (about ``2n/accuracy``) are
+    ordered to pick the two values.  NULLs are ignored; ``None`` if no values.
+    """
+    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    n = values.count()
+    if n == 0:
+        return None
+    if n <= bracket_rows:
+        return values.agg(F.percentile("v", F.lit(q))).first()[0]
+    h = q * (n - 1)
+    k = int(math.floor(h))
+    frac = h - k
+    eps = 4.0 / accuracy
+    lo_q, hi_q = max(0.0, (k / (n - 1)) - eps), min(1.0, ((k + 1) / (n - 1)) + eps)
+    lo, hi = values.agg(F.percentile_approx("v", [lo_q, hi_q], accuracy)).first()[0]
+    below = values.where(F.col("v") < lo).count()
+    inside = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
+    if below > k or below + inside.count() < min(k + 2, n):
+        return values.agg(F.percentile("v", F.lit(q))).first()[0]
+    picked = [r.v for r in inside.orderBy("v").offset(k - below).limit(2).collect()]
+    if len(picked) == 1 or frac == 0.0:
+        return float(picked[0])
+    return float(picked[0] + frac * (picked[1] - picked[0]))
