@@ -4,11 +4,14 @@ A panel has one row per (account, month-end snapshot).  Uniqueness is not
 enforced: repeated rows are kept, and ordering ties within an account are
 broken by the numeric columns so that results are deterministic.
 
-Every per-account step runs on ``Window.partitionBy(account)``: the panel is
-shuffled once by account and the gap check, the look-ahead label and the
-history features reuse that partitioning.  An account has at most one row
-per month-end (plus rare repeats), so the rows sorted per account are
-bounded by the number of snapshot dates.
+Exact copies of a row are collapsed before any per-account window: one
+``groupBy`` over all columns (combined map-side, so a heavily copied row costs
+one partial row per task) gives each distinct row its number of copies.  The
+per-account windows then sort distinct rows only, which are bounded by the
+number of snapshot dates however many copies an account has, and the result
+is expanded back to one row per copy.  Leads, lags and averages of a copy
+come from its own value and from the distinct rows before and after it, so
+the expanded result equals the windows over the original rows.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tracksight.functions.naming import recency_name
+from tracksight.functions.naming import lag_name, panel_average_name, recency_name
 from tracksight.functions.time import floor_days_between, month_ordinal
 from tracksight.operators.history import FeatureCatalog, history_columns
 
@@ -57,6 +60,8 @@ PANEL_COLUMNS: tuple[str, ...] = (ACCOUNT, *DATE_FORMATS, *TEXT_COLUMNS, *NUMERI
 RECENCY_COLUMNS = ("last_pos_open_date", "last_logged_in")
 #: Equity at or above this counts as an active account.
 ACTIVE_EQUITY = 25.0
+#: Helper columns of the copy collapsing.
+COPIES, COPY = "__copies", "__copy"
 
 
 def account_order(numeric: Sequence[str] = NUMERIC_COLUMNS) -> list[Column]:
@@ -116,25 +121,38 @@ def find_gap_accounts(panel: DataFrame) -> DataFrame:
     return per.where(gap).select(ACCOUNT, "n_rows", "n_dates")
 
 
-def exclude_gap_accounts(panel: DataFrame) -> DataFrame:
-    """Rows of accounts with a non-null id and no gap; all columns unchanged.
+def collapse_copies(df: DataFrame) -> DataFrame:
+    """One row per distinct row, with its number of copies in ``__copies``."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
 
-    The gap test runs as window aggregates per account instead of an
-    aggregate plus anti join: the panel is shuffled by account once, and the
-    look-ahead label that follows reuses the same partitioning.
-    """
+
+def expand_copies(collapsed: DataFrame) -> DataFrame:
+    """One row per copy again; ``__copy`` numbers the copies from 0."""
+    return collapsed.withColumn(COPY, F.explode(F.sequence(F.lit(0), F.col(COPIES) - 1)))
+
+
+def _without_gap_accounts(collapsed: DataFrame, all_dates: Column) -> DataFrame:
     w = Window.partitionBy(ACCOUNT)
     m = month_ordinal(SNAPSHOT)
     gap = _gap_condition(
-        F.count(F.lit(1)).over(w),
+        F.sum(COPIES).over(w),
         F.size(F.collect_set(F.col(SNAPSHOT)).over(w)),
-        F.count_if(F.col(SNAPSHOT).isNull()).over(w),
-        F.min(m).over(w), F.max(m).over(w),
-        distinct_snapshot_dates(panel))
-    return (panel.where(F.col(ACCOUNT).isNotNull())
+        F.sum(F.when(F.col(SNAPSHOT).isNull(), F.col(COPIES)).otherwise(F.lit(0))).over(w),
+        F.min(m).over(w), F.max(m).over(w), all_dates)
+    return (collapsed.where(F.col(ACCOUNT).isNotNull())
             .withColumn("__gap", gap).where(~F.col("__gap")).drop("__gap"))
 
 
+def exclude_gap_accounts(panel: DataFrame) -> DataFrame:
+    """Rows of accounts with a non-null id and no gap; all columns unchanged.
+
+    The gap test runs as window aggregates per account over the collapsed
+    rows, so the look-ahead label that follows reuses the same partitioning.
+    """
+    kept = _without_gap_accounts(collapse_copies(panel), distinct_snapshot_dates(panel))
+    return expand_copies(kept).select(*panel.columns)
+
+
 def churn_label(current: Column, upcoming: Column, threshold: float = ACTIVE_EQUITY) -> Column:
     """1: falls below the threshold next month; -1: below now and next; else 0.
 
@@ -147,13 +165,46 @@ def churn_label(current: Column, upcoming: Column, threshold: float = ACTIVE_EQU
             .otherwise(F.lit(0))).cast("int")
 
 
+def _label_collapsed(collapsed: DataFrame, months_ahead: int, threshold: float) -> DataFrame:
+    """Next value and label of every copy, from windows over distinct rows.
+
+    Copies are adjacent in the account order.  Copy ``j`` of a row with ``m``
+    copies sees ``m - 1 - j`` further copies of itself before the next
+    distinct row, so its value ``months_ahead`` rows later is its own value
+    when ``months_ahead < m - j``, and otherwise that of a later distinct row,
+    found by a lead over distinct rows after subtracting their copies.
+    """
+    w = Window.partitionBy(ACCOUNT).orderBy(*account_order())
+    ahead = {f"__next{i}": F.lead(F.col(EQUITY), i).over(w) for i in range(1, months_ahead + 1)}
+    copies_ahead = {f"__copies{i}": F.lead(F.col(COPIES), i).over(w)
+                    for i in range(1, months_ahead + 1)}
+    expanded = expand_copies(collapsed.select("*", *[c.alias(n) for n, c in ahead.items()],
+                                              *[c.alias(n) for n, c in copies_ahead.items()]))
+    remaining = F.col(COPIES) - 1 - F.col(COPY)
+    upcoming = F.when(F.lit(months_ahead) <= remaining, F.col(EQUITY))
+    passed = remaining
+    for i in range(1, months_ahead + 1):
+        # rows still to skip after the copies of this row and of i - 1 later distinct rows
+        upcoming = upcoming.when(F.lit(months_ahead) <= passed + F.col(f"__copies{i}"),
+                                 F.col(f"__next{i}"))
+        passed = passed + F.col(f"__copies{i}")
+    return (expanded.withColumn(NEXT_EQUITY, upcoming)
+            .withColumn(TARGET, churn_label(F.col(EQUITY), F.col(NEXT_EQUITY), threshold)))
+
+
 def add_churn_labels(panel: DataFrame, months_ahead: int = 1,
                      threshold: float = ACTIVE_EQUITY) -> DataFrame:
     """``next_eom_equity`` (``months_ahead`` rows later) and ``target``."""
-    w = Window.partitionBy(ACCOUNT).orderBy(*account_order())
-    upcoming = F.lead(F.col(EQUITY), months_ahead).over(w)
-    return (panel.withColumn(NEXT_EQUITY, upcoming)
-            .withColumn(TARGET, churn_label(F.col(EQUITY), F.col(NEXT_EQUITY), threshold)))
+    out = _label_collapsed(collapse_copies(panel), months_ahead, threshold)
+    return out.select(*panel.columns, NEXT_EQUITY, TARGET)
+
+
+def labelled_without_gaps(loaded: DataFrame, months_ahead: int = 1,
+                          threshold: float = ACTIVE_EQUITY) -> DataFrame:
+    """Gap accounts removed and every remaining row labelled, in one pass per account."""
+    kept = _without_gap_accounts(collapse_copies(loaded), distinct_snapshot_dates(loaded))
+    out = _label_collapsed(kept, months_ahead, threshold)
+    return out.select(*loaded.columns, NEXT_EQUITY, TARGET)
 
 
 def eligible_rows(labelled: DataFrame, active_only: bool = False) -> DataFrame:
@@ -166,7 +217,7 @@ def eligible_rows(labelled: DataFrame, active_only: bool = False) -> DataFrame:
 
 def prepare_panel(loaded: DataFrame, months_ahead: int = 1) -> DataFrame:
     """Labelled churn panel: gap accounts removed, labelled, eligible rows kept."""
-    return eligible_rows(add_churn_labels(exclude_gap_accounts(loaded), months_ahead))
+    return eligible_rows(labelled_without_gaps(loaded, months_ahead))
 
 
 def recency_columns(snapshot: str = SNAPSHOT,
@@ -180,13 +231,49 @@ def panel_features(labelled: DataFrame, features: Sequence[str] = NUMERIC_COLUMN
                    lags: int = 3) -> tuple[DataFrame, FeatureCatalog, tuple[str, ...]]:
     """Lags 1..``lags``, the average over the current row and its lags, and recency.
 
-    Lags count rows, so a month removed earlier is skipped.  Returns the
-    frame, the history catalog and the names of the recency columns.
+    Lags count rows, so a month removed earlier is skipped.  Windows run over
+    distinct rows; for copy ``j`` of a row, the last ``lags + 1`` values of
+    the account up to it are the previous distinct rows' values, each repeated
+    by its (capped) number of copies, then ``j + 1`` times its own value.
+    Returns the frame, the history catalog and the names of the recency columns.
     """
-    cols, _, catalog = history_columns([ACCOUNT], account_order(), features, lags=lags,
-                                       panel_average=True)
+    _, _, catalog = history_columns([ACCOUNT], account_order(), features, lags=lags,
+                                    panel_average=True)
+    w = Window.partitionBy(ACCOUNT).orderBy(*account_order())
+    cap = F.lit(lags)
+    prev: dict[str, Column] = {}
+    for p in range(1, lags + 1):
+        prev[f"__m{p}"] = F.coalesce(F.least(F.lag(F.col(COPIES), p).over(w), cap),
+                                     F.lit(0)).cast("int")
+        for f in features:
+            prev[f"__v{p}__{f}"] = F.lag(F.col(f), p).over(w)
+    staged = collapse_copies(labelled)
+    staged = staged.select("*", *[c.alias(n) for n, c in prev.items()])
+    expanded = expand_copies(staged)
+    own = F.least(F.col(COPY) + 1, F.lit(lags + 1)).cast("int")
+    seqs = {f"__seq__{f}": F.concat(*[F.array_repeat(F.col(f"__v{p}__{f}"), F.col(f"__m{p}"))
+                                      for p in range(lags, 0, -1)],
+                                    F.array_repeat(F.col(f), own))
+            for f in features}
+    expanded = expanded.select("*", *[c.alias(n) for n, c in seqs.items()])
+    out: dict[str, Column] = {}
+    for f in features:
+        seq = F.col(f"__seq__{f}")
+        n = F.size(seq)
+        for k in range(1, lags + 1):
+            out[lag_name(f, k)] = F.when(n > k, F.element_at(seq, n - k))
+    for f in features:
+        seq = F.col(f"__seq__{f}")
+        last = F.slice(seq, F.greatest(F.size(seq) - lags, F.lit(1)), lags + 1)
+        acc0 = F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("c"))
+        out[panel_average_name(f)] = F.aggregate(
+            last, acc0,
+            lambda acc, x: F.when(x.isNull(), acc).otherwise(
+                F.struct((acc["s"] + x).alias("s"), (acc["c"] + 1).alias("c"))),
+            lambda acc: F.when(acc["c"] == 0, F.lit(None).cast("double"))
+            .otherwise(acc["s"] / acc["c"]))
     recency = recency_columns()
     ordered = [*catalog.lag_names(), *catalog.average_names()]
-    df = labelled.select("*", *[cols[n].alias(n) for n in ordered],
+    df = expanded.select(*labelled.columns, *[out[n].alias(n) for n in ordered],
                          *[c.alias(n) for n, c in recency.items()])
     return df, catalog, tuple(recency)

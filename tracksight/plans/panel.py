@@ -54,7 +54,7 @@ def exclude_gap_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's equity and the churn label on every row of gap-free accounts."""
-    labelled = P.add_churn_labels(P.exclude_gap_accounts(loaded_panel(spark, data_dir)))
+    labelled = P.labelled_without_gaps(loaded_panel(spark, data_dir))
     return labelled.select(P.ACCOUNT, P.SNAPSHOT, P.EQUITY, P.NEXT_EQUITY, P.TARGET)
 
 
