@@ -2,9 +2,7 @@
 
 import datetime as dt
 
-import numpy as np
 import pandas as pd
-import pytest
 
 from tracksight.operators import panel as P
 

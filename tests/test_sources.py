@@ -8,7 +8,6 @@ import zipfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tracksight.operators.panel import PANEL_COLUMNS
 from tracksight.session import fresh_workspace

@@ -1,7 +1,6 @@
 """Operators on small hand-built tables with known answers, including odd rows."""
 
 import datetime as dt
-import math
 
 import pytest
 from pyspark.sql import functions as F

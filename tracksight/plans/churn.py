@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tracksight.operators import panel as P
 from tracksight.operators.boosting import BoostedModel, BoostingParams, fit_boosted
 from tracksight.operators.evaluation import (
-    auc_of_scores, best_f1_threshold, confusion_counts, metric_columns, roc_curve,
+    auc_of_scores, best_f1_threshold, metric_columns, roc_curve,
 )
 from tracksight.operators.splitting import TEST, TRAIN, VALIDATION, chronological_split, tag_rows
 from tracksight.operators.tree_shap import TreeExplainer, explain_long, gain_importance, saved_tree_nodes
