@@ -112,16 +112,20 @@ def categorical_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def top_value_shares(df: DataFrame, columns: Sequence[str], k: int = 20) -> DataFrame:
-    """Top ``k`` values per column with counts and shares of all non-null rows."""
+    """Top ``k`` values per column with counts and shares of all non-null rows.
+
+    The ranking window holds only ``row_number``, so Spark limits each
+    column to its top ``k`` within every task before the exchange; the
+    per-column totals are a separate aggregate with one row per profiled
+    column, joined by broadcast.
+    """
     counts = (_long_form(df.select(*[F.col(c).cast("string") for c in columns]), columns)
               .where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+    totals = counts.groupBy("column_name").agg(F.sum("rows").alias("total"))
     w_rank = Window.partitionBy("column_name").orderBy(F.desc("rows"), F.asc("value"))
-    w_all = Window.partitionBy("column_name")
-    return (counts
-            .withColumn("total", F.sum("rows").over(w_all))
-            .withColumn("rank", F.row_number().over(w_rank))
-            .where(F.col("rank") <= k)
+    top = counts.withColumn("rank", F.row_number().over(w_rank)).where(F.col("rank") <= k)
+    return (top.join(F.broadcast(totals), "column_name")
             .select("column_name", F.col("rank").cast("int"), "value", "rows",
                     (F.col("rows") / F.col("total")).alias("share")))
 
