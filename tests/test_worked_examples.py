@@ -268,3 +268,8 @@ def test_bracketed_quantile_equals_percentile(spark):
     assert got == pytest.approx(want, abs=1e-12)
     assert anomaly.exact_quantile(df, "s", 0.5, accuracy=1_000, bracket_rows=100) == pytest.approx(
         df.agg(F.percentile("s", F.lit(0.5))).first()[0], abs=1e-12)
+
+
+def test_profile_defaults_to_text_columns(spark):
+    df = spark.createDataFrame([("a", 1.0, "x"), ("b", 2.0, None)], "p string, v double, q string")
+    assert sorted(r.column_name for r in profiling.categorical_profile(df).collect()) == ["p", "q"]

@@ -93,13 +93,18 @@ def _long_form(df: DataFrame, columns: Sequence[str], name: str = "column_name",
     return df.unpivot([], list(columns), name, value)
 
 
-def categorical_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def string_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+
+
+def categorical_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: non-null count, distinct values, top value and its count.
 
-    Ties for the top value go to the smallest value (code-point order).  One
-    shuffle of (column, value) partial counts; the per-column step works on
-    the small table of distinct values.
+    ``columns`` defaults to every string column.  Ties for the top value go to
+    the smallest value (code-point order).  One shuffle of (column, value)
+    partial counts; the per-column step works on the table of distinct values.
     """
+    columns = list(columns) if columns else string_columns(df)
     counts = (_long_form(df.select(*[F.col(c).cast("string") for c in columns]), columns)
               .where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
