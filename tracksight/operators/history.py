@@ -101,6 +101,22 @@ def history_columns(keys: Sequence[str], order: Sequence[str | Column],
     return window_cols, derived, FeatureCatalog(cat_lags, cat_diffs, cat_avgs)
 
 
+def history_catalog(features: Sequence[str], lags: int = 0, differences: bool = False,
+                    lengths: Sequence[int] = (), panel_average: bool = False) -> FeatureCatalog:
+    """The names :func:`history_columns` generates, without building any column."""
+    cat_lags = {f: tuple(lag_name(f, k) for k in range(1, lags + 1)) for f in features}
+    cat_diffs = {f: tuple(diff_name(f, k) for k in range(1, lags + 1))
+                 for f in features} if differences else {}
+    cat_avgs = {}
+    for f in features:
+        names = [moving_average_name(f, n) for n in lengths]
+        if panel_average:
+            names.append(panel_average_name(f))
+        if names:
+            cat_avgs[f] = tuple(names)
+    return FeatureCatalog(cat_lags, cat_diffs, cat_avgs)
+
+
 def add_history(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                 features: Sequence[str], lags: int = 0, differences: bool = False,
                 lengths: Sequence[int] = (),

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tracksight.functions.naming import lag_name, panel_average_name, recency_name
 from tracksight.functions.time import floor_days_between, month_ordinal
-from tracksight.operators.history import FeatureCatalog, history_columns
+from tracksight.operators.history import FeatureCatalog, history_catalog
 
 ACCOUNT = "account_id"
 SNAPSHOT = "active_date"
@@ -227,53 +227,58 @@ def recency_columns(snapshot: str = SNAPSHOT,
             for d in dates}
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
 def panel_features(labelled: DataFrame, features: Sequence[str] = NUMERIC_COLUMNS,
                    lags: int = 3) -> tuple[DataFrame, FeatureCatalog, tuple[str, ...]]:
     """Lags 1..``lags``, the average over the current row and its lags, and recency.
 
     Lags count rows, so a month removed earlier is skipped.  Windows run over
-    distinct rows; for copy ``j`` of a row, the last ``lags + 1`` values of
-    the account up to it are the previous distinct rows' values, each repeated
-    by its (capped) number of copies, then ``j + 1`` times its own value.
+    distinct rows.  For copy ``j`` of a row, the ``r``-th row before it is
+    its own copy when ``r <= j``, else the first earlier distinct row whose
+    running copy count reaches ``r - j``; the average over the current row
+    and ``lags`` earlier rows weighs each earlier distinct row by how many of
+    its copies fall in that frame.  All of it is plain column arithmetic,
+    written as SQL text so that the hundreds of expressions cost one call
+    each projection instead of one per expression node.
     Returns the frame, the history catalog and the names of the recency columns.
     """
-    _, _, catalog = history_columns([ACCOUNT], account_order(), features, lags=lags,
-                                    panel_average=True)
-    w = Window.partitionBy(ACCOUNT).orderBy(*account_order())
-    cap = F.lit(lags)
-    prev: dict[str, Column] = {}
+    catalog = history_catalog(features, lags, panel_average=True)
+    order = ", ".join([f"{_q(SNAPSHOT)} ASC NULLS FIRST",
+                       *[f"{_q(c)} ASC NULLS FIRST" for c in NUMERIC_COLUMNS]])
+    win = f"OVER (PARTITION BY {_q(ACCOUNT)} ORDER BY {order})"
+    prev = []
     for p in range(1, lags + 1):
-        prev[f"__m{p}"] = F.coalesce(F.least(F.lag(F.col(COPIES), p).over(w), cap),
-                                     F.lit(0)).cast("int")
-        for f in features:
-            prev[f"__v{p}__{f}"] = F.lag(F.col(f), p).over(w)
-    staged = collapse_copies(labelled)
-    staged = staged.select("*", *[c.alias(n) for n, c in prev.items()])
-    expanded = expand_copies(staged)
-    own = F.least(F.col(COPY) + 1, F.lit(lags + 1)).cast("int")
-    seqs = {f"__seq__{f}": F.concat(*[F.array_repeat(F.col(f"__v{p}__{f}"), F.col(f"__m{p}"))
-                                      for p in range(lags, 0, -1)],
-                                    F.array_repeat(F.col(f), own))
-            for f in features}
-    expanded = expanded.select("*", *[c.alias(n) for n, c in seqs.items()])
-    out: dict[str, Column] = {}
+        prev.append(f"lag({COPIES}, {p}) {win} AS __c{p}")
+        prev.extend(f"lag({_q(f)}, {p}) {win} AS `__v{p}__{f}`" for f in features)
+    staged = collapse_copies(labelled).selectExpr("*", *prev)
+    helpers = []
+    for p in range(1, lags + 1):
+        helpers.append(" + ".join(f"__c{i}" for i in range(1, p + 1)) + f" AS __reach{p}")
+    need = f"greatest({lags} - {COPY}, 0)"
+    used = "0"
+    for p in range(1, lags + 1):
+        helpers.append(f"coalesce(least(__c{p}, {need} - ({used})), 0) AS __w{p}")
+        used = f"{used} + coalesce(least(__c{p}, {need} - ({used})), 0)"
+    helpers.append(f"least({COPY} + 1, {lags + 1}) AS __own")
+    expanded = expand_copies(staged).selectExpr("*", *helpers)
+    out: dict[str, str] = {}
     for f in features:
-        seq = F.col(f"__seq__{f}")
-        n = F.size(seq)
+        x = _q(f)
         for k in range(1, lags + 1):
-            out[lag_name(f, k)] = F.when(n > k, F.element_at(seq, n - k))
-    for f in features:
-        seq = F.col(f"__seq__{f}")
-        last = F.slice(seq, F.greatest(F.size(seq) - lags, F.lit(1)), lags + 1)
-        acc0 = F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("c"))
-        out[panel_average_name(f)] = F.aggregate(
-            last, acc0,
-            lambda acc, x: F.when(x.isNull(), acc).otherwise(
-                F.struct((acc["s"] + x).alias("s"), (acc["c"] + 1).alias("c"))),
-            lambda acc: F.when(acc["c"] == 0, F.lit(None).cast("double"))
-            .otherwise(acc["s"] / acc["c"]))
+            cases = " ".join(f"WHEN {k} - {COPY} <= __reach{p} THEN `__v{p}__{f}`"
+                             for p in range(1, lags + 1))
+            out[lag_name(f, k)] = f"CASE WHEN {COPY} >= {k} THEN {x} {cases} END"
+        num = " + ".join([*[f"coalesce(__w{p} * `__v{p}__{f}`, 0D)" for p in range(lags, 0, -1)],
+                          f"coalesce(__own * {x}, 0D)"])
+        den = " + ".join([*[f"IF(`__v{p}__{f}` IS NULL, 0, __w{p})" for p in range(lags, 0, -1)],
+                          f"IF({x} IS NULL, 0, __own)"])
+        out[panel_average_name(f)] = f"CASE WHEN ({den}) > 0 THEN ({num}) / ({den}) END"
     recency = recency_columns()
     ordered = [*catalog.lag_names(), *catalog.average_names()]
-    df = expanded.select(*labelled.columns, *[out[n].alias(n) for n in ordered],
-                         *[c.alias(n) for n, c in recency.items()])
+    df = expanded.selectExpr(*[_q(c) for c in labelled.columns],
+                             *[f"{out[n]} AS {_q(n)}" for n in ordered]) \
+        .select("*", *[c.alias(n) for n, c in recency.items()])
     return df, catalog, tuple(recency)
