@@ -71,34 +71,53 @@ def history_columns(keys: Sequence[str], order: Sequence[str | Column],
     """
     if lags < 0:
         raise ValueError("lags must be non-negative")
+    for length in lengths:
+        if length < 1:
+            raise ValueError("moving-average lengths must be at least 1")
+    catalog = history_catalog(features, lags, differences, lengths, panel_average)
+    if all(isinstance(o, str) for o in order):
+        return (*_history_sql(keys, order, features, lags, differences, lengths, panel_average),
+                catalog)
     w = series_window(keys, order)
     window_cols: dict[str, Column] = {}
     derived: dict[str, Column] = {}
-    cat_lags: dict[str, tuple[str, ...]] = {}
-    cat_diffs: dict[str, tuple[str, ...]] = {}
-    cat_avgs: dict[str, tuple[str, ...]] = {}
     for f in features:
-        lag_cols = {lag_name(f, k): F.lag(F.col(f), k).over(w) for k in range(1, lags + 1)}
-        window_cols.update(lag_cols)
-        cat_lags[f] = tuple(lag_cols)
-        if differences:
-            diffs = {diff_name(f, k): F.col(f) - F.col(lag_name(f, k)) for k in range(1, lags + 1)}
-            derived.update(diffs)
-            cat_diffs[f] = tuple(diffs)
-        avgs: dict[str, Column] = {}
+        for k in range(1, lags + 1):
+            window_cols[lag_name(f, k)] = F.lag(F.col(f), k).over(w)
+            if differences:
+                derived[diff_name(f, k)] = F.col(f) - F.col(lag_name(f, k))
         for length in lengths:
-            if length < 1:
-                raise ValueError("moving-average lengths must be at least 1")
             span = min(length, lags + 1) if lags else length
-            avgs[moving_average_name(f, length)] = F.avg(F.col(f)).over(
+            window_cols[moving_average_name(f, length)] = F.avg(F.col(f)).over(
                 w.rowsBetween(-(span - 1), Window.currentRow))
         if panel_average:
-            avgs[panel_average_name(f)] = F.avg(F.col(f)).over(
+            window_cols[panel_average_name(f)] = F.avg(F.col(f)).over(
                 w.rowsBetween(-lags, Window.currentRow))
-        if avgs:
-            window_cols.update(avgs)
-            cat_avgs[f] = tuple(avgs)
-    return window_cols, derived, FeatureCatalog(cat_lags, cat_diffs, cat_avgs)
+    return window_cols, derived, catalog
+
+
+def _history_sql(keys: Sequence[str], order: Sequence[str], features: Sequence[str], lags: int,
+                 differences: bool, lengths: Sequence[int],
+                 panel_average: bool) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The same columns as SQL text: one JVM call per column instead of one per node."""
+    q = lambda c: f"`{c}`"
+    spec = (f"PARTITION BY {', '.join(map(q, keys))} "
+            f"ORDER BY {', '.join(q(o) + ' ASC NULLS FIRST' for o in order)}")
+    window_cols: dict[str, Column] = {}
+    derived: dict[str, Column] = {}
+    for f in features:
+        for k in range(1, lags + 1):
+            window_cols[lag_name(f, k)] = F.expr(f"lag({q(f)}, {k}) OVER ({spec})")
+            if differences:
+                derived[diff_name(f, k)] = F.expr(f"{q(f)} - {q(lag_name(f, k))}")
+        for length in lengths:
+            span = min(length, lags + 1) if lags else length
+            window_cols[moving_average_name(f, length)] = F.expr(
+                f"avg({q(f)}) OVER ({spec} ROWS BETWEEN {span - 1} PRECEDING AND CURRENT ROW)")
+        if panel_average:
+            window_cols[panel_average_name(f)] = F.expr(
+                f"avg({q(f)}) OVER ({spec} ROWS BETWEEN {lags} PRECEDING AND CURRENT ROW)")
+    return window_cols, derived
 
 
 def history_catalog(features: Sequence[str], lags: int = 0, differences: bool = False,
