@@ -100,7 +100,9 @@ def _history_sql(keys: Sequence[str], order: Sequence[str], features: Sequence[s
                  differences: bool, lengths: Sequence[int],
                  panel_average: bool) -> tuple[dict[str, Column], dict[str, Column]]:
     """The same columns as SQL text: one JVM call per column instead of one per node."""
-    q = lambda c: f"`{c}`"
+    def q(name: str) -> str:
+        return f"`{name}`"
+
     spec = (f"PARTITION BY {', '.join(map(q, keys))} "
             f"ORDER BY {', '.join(q(o) + ' ASC NULLS FIRST' for o in order)}")
     window_cols: dict[str, Column] = {}
