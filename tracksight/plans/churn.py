@@ -211,14 +211,17 @@ def churn_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_shap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-form TreeSHAP attributions of the saved churn model on validation rows."""
     return attributions(spark, load_or_train(spark, data_dir))
 
 
 def shap_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 features with the largest mean absolute attribution."""
     return top_attributions(tree_shap_job(spark, data_dir))
 
 
 def gain_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 features with the largest share of total split gain."""
     return top_gain(spark, load_or_train(spark, data_dir).model)
 
 

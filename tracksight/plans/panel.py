@@ -45,10 +45,12 @@ def load_account_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_gap_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with holes or repeated months, with their row and date counts."""
     return P.find_gap_accounts(loaded_panel(spark, data_dir))
 
 
 def exclude_gap_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loaded row of accounts with an id and no gap in their history."""
     return P.exclude_gap_accounts(loaded_panel(spark, data_dir))
 
 
@@ -71,6 +73,7 @@ def prepare_panel(spark: SparkSession, data_dir: str, out_path: str | None = Non
 
 
 def prepare_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled churn panel, written as a Parquet table and read back."""
     return prepare_panel(spark, data_dir)
 
 
@@ -93,34 +96,42 @@ def account_history_job(spark: SparkSession, data_dir: str,
 
 
 def latest_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded rows at the latest snapshot date of the whole panel."""
     return latest_rows(loaded_panel(spark, data_dir))
 
 
 def churn_rate_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, churners and churn rate per snapshot date of the labelled panel."""
     return rate_per_group(labelled_panel(spark, data_dir), P.SNAPSHOT, F.col(P.TARGET) == 1)
 
 
 def label_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per churn class of the labelled panel."""
     return rows_per_value(labelled_panel(spark, data_dir), P.TARGET)
 
 
 def holdings_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total equity per product type at the latest snapshot date."""
     return column_totals(latest_rows(loaded_panel(spark, data_dir)), P.HOLDING_COLUMNS)
 
 
 def holdings_nonzero_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean non-zero equity per product type at the latest snapshot date."""
     return column_nonzero_means(latest_rows(loaded_panel(spark, data_dir)), P.HOLDING_COLUMNS)
 
 
 def categorical_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null count, distinct values and top value of each account attribute."""
     return categorical_profile(loaded_panel(spark, data_dir), P.TEXT_COLUMNS)
 
 
 def top_value_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 20 values of each account attribute with counts and shares."""
     return top_value_shares(loaded_panel(spark, data_dir), P.TEXT_COLUMNS, 20)
 
 
 def top_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent countries at the latest snapshot date."""
     return top_values(latest_rows(loaded_panel(spark, data_dir)), "country", 10)
 
 
@@ -131,11 +142,13 @@ def panel_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_moving_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-row averages of the 28 activity columns per labelled row."""
     df, catalog, _ = P.panel_features(labelled_panel(spark, data_dir))
     return df.select(P.ACCOUNT, P.SNAPSHOT, *catalog.average_names())
 
 
 def recency_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole days from last position opening and last login to each snapshot."""
     labelled = labelled_panel(spark, data_dir)
     rec = P.recency_columns()
     return labelled.select(P.ACCOUNT, P.SNAPSHOT, *[c.alias(n) for n, c in rec.items()])
@@ -148,5 +161,6 @@ def chronological_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_share_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date: rows, cumulative share and split, cut at the nearest shares."""
     return nearest_share_split(labelled_panel(spark, data_dir), P.SNAPSHOT) \
         .select(P.SNAPSHOT, "rows", "cumulative_share", "split")
