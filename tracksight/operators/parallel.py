@@ -1,4 +1,4 @@
-"""Keeping Python-heavy stages spread over all cores.
+"""Preparing Python-heavy stages: spread over all cores, package on the workers.
 
 AQE merges small shuffle partitions, which is right for JVM operators but
 leaves a grouped ``applyInPandas`` over a small table (120 trees, a few
@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tracksight.session import ship_library
+
 
 def worker_slots(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -19,12 +21,20 @@ def worker_slots(df: DataFrame) -> int:
 
 
 def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition by ``keys`` into at least one partition per core."""
+    """Hash-partition by ``keys`` into at least one partition per core.
+
+    Also makes sure the Python workers can import this package.
+    """
+    ship_library(df.sparkSession)
     return df.repartition(worker_slots(df), *keys)
 
 
 def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
-    """Repartition only when there are fewer partitions than cores."""
+    """Repartition only when there are fewer partitions than cores.
+
+    Also makes sure the Python workers can import this package.
+    """
+    ship_library(df.sparkSession)
     n = worker_slots(df)
     if df.rdd.getNumPartitions() >= n:
         return df

@@ -34,7 +34,7 @@ KEYS = (P.ACCOUNT, P.SNAPSHOT)
 #: Weight of positive training rows in the two model variants.
 FULL_WEIGHT, LAGS_WEIGHT = 1.5, 2.5
 #: Bumped whenever features or training change, so older saved runs are not reused.
-MODEL_VERSION = 1
+MODEL_VERSION = 2
 
 
 def _tag(*parts: object) -> str:
@@ -48,10 +48,14 @@ class ChurnDataset:
     lag_features: tuple[str, ...]
 
 
-def churn_dataset(spark: SparkSession, data_dir: str) -> ChurnDataset:
-    """Labelled rows with features and split, written once and read back."""
-    path = workspace(spark, "churn", _tag(data_dir), "dataset")
-    labelled = prepare_panel(spark, data_dir)
+def churn_dataset(spark: SparkSession, data_dir: str, root: str) -> ChurnDataset:
+    """Labelled rows with features and split, written under ``root`` and read back.
+
+    Each run keeps its own copy, so runs with other settings never overwrite
+    the rows a model was trained on.
+    """
+    path = f"{root}/dataset"
+    labelled = prepare_panel(spark, data_dir, f"{root}/labelled")
     feats, catalog, recency = P.panel_features(labelled)
     split = chronological_split(labelled, P.SNAPSHOT)
     tag_rows(feats, split, P.SNAPSHOT).write.mode("overwrite").parquet(path)
@@ -80,10 +84,10 @@ def train_churn(spark: SparkSession, data_dir: str, lags_only: bool = False,
                 positive_weight: float | None = FULL_WEIGHT,
                 params: BoostingParams = BoostingParams()) -> ChurnRun:
     """Fit on train dates, stop early and pick the threshold on test dates, score all rows."""
-    ds = churn_dataset(spark, data_dir)
+    path = workspace(spark, "churn", _tag(data_dir, lags_only, positive_weight, params), "run")
+    ds = churn_dataset(spark, data_dir, path)
     features = ds.lag_features if lags_only else ds.all_features
     _check_features(features)
-    path = workspace(spark, "churn", _tag(data_dir, lags_only, positive_weight, params), "run")
     df = ds.df
     weight = (F.when(F.col(P.TARGET) == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0))
               if positive_weight else F.lit(1.0))
@@ -114,8 +118,7 @@ def load_or_train(spark: SparkSession, data_dir: str, lags_only: bool = False,
     try:
         model = BoostedModel.load(spark, path)
         scored = spark.read.parquet(f"{path}/scored")
-        ds_path = workspace(spark, "churn", _tag(data_dir), "dataset")
-        ds_df = spark.read.parquet(ds_path)
+        ds_df = spark.read.parquet(f"{path}/dataset")
     except AnalysisException:
         return train_churn(spark, data_dir, lags_only, positive_weight, params)
     lags = tuple(sorted(c for c in model.features if "_lag_" in c))

@@ -11,6 +11,7 @@ own.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -47,6 +48,30 @@ def build_session(master: str = "local[*]", app_name: str = "tracksight",
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Operators that run Python on executors (forests, TreeSHAP, archive and
+    export parsing) refer to functions of this package, so the workers must
+    import it.  Unless it is installed on every executor, it is zipped once
+    per application and added with ``addPyFile``, which Spark copies to each
+    executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tracksight-lib-")
+    archive = shutil.make_archive(os.path.join(folder, "tracksight"), "zip",
+                                  root_dir=os.path.dirname(package), base_dir="tracksight")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint directory, creating a local one if unset.
 
