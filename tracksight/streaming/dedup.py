@@ -5,34 +5,47 @@ Within a micro-batch each request id keeps its first-arriving record (earliest
 batches a record is dropped when a record with the same id was written with
 an ingest time at most ``window`` earlier; older matches do not count, so a
 record delivered again after the window is written again.  The written
-table is the state: only its last ``window`` of ingest days is read, pruned
-by the ``ingest_day`` partition column.
+table is the state.  It is laid out as ``ingest_day=D/batch_id=N``: a batch
+reads only the day folders its window reaches, so the cost of a batch does
+not grow with the age of the stream, and a replayed batch replaces exactly
+its own partitions (dynamic partition overwrite).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tracksight.operators.dedup import first_arrival, REQUEST_ORDER
-from tracksight.streaming.common import batch_path, earlier_batches, request_stream, run_available
+from tracksight.streaming.common import request_stream, run_available
 
 REPEAT_WINDOW = dt.timedelta(days=3)
 OUTPUT_SCHEMA = ("request_id string, ts double, user_id string, route string, method string, "
-                 "status int, latency_ms int, ingest_time timestamp, ingest_day date")
+                 "status int, latency_ms int, ingest_time timestamp, ingest_day date, "
+                 "batch_id bigint")
+
+
+def _written_days(spark: SparkSession, output: str, first: dt.date, last: dt.date) -> DataFrame:
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    pattern = f"{output}/ingest_day={{{','.join(d.isoformat() for d in days)}}}"
+    try:
+        return spark.read.schema(OUTPUT_SCHEMA).option("basePath", output).parquet(pattern)
+    except AnalysisException:
+        return spark.createDataFrame([], OUTPUT_SCHEMA)
 
 
 def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output: str,
                 window: dt.timedelta = REPEAT_WINDOW) -> None:
     """Write the first deliveries of this batch that were not written recently."""
     firsts = first_arrival(batch, "request_id", REQUEST_ORDER)
-    bounds = firsts.agg(F.min("ingest_time").alias("lo")).first()
+    bounds = firsts.agg(F.min("ingest_time").alias("lo"), F.max("ingest_time").alias("hi")).first()
     if bounds.lo is None:
         return
     earliest = bounds.lo - window
-    recent = (earlier_batches(spark, output, OUTPUT_SCHEMA, batch_id)
-              .where(F.col("ingest_day") >= F.lit(earliest.date()))
+    recent = (_written_days(spark, output, earliest.date(), bounds.hi.date())
+              .where(F.col("batch_id") < batch_id)
               .where(F.col("ingest_time") >= F.lit(earliest))
               .select("request_id", F.col("ingest_time").alias("seen_at")))
     seconds = int(window.total_seconds())
@@ -42,7 +55,9 @@ def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output: st
         .select("request_id").distinct()
     fresh = firsts.join(dropped, "request_id", "left_anti")
     (fresh.withColumn("ingest_day", F.to_date("ingest_time"))
-     .write.mode("overwrite").partitionBy("ingest_day").parquet(batch_path(output, batch_id)))
+     .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("ingest_day", "batch_id").parquet(output))
 
 
 def start_dedup_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -55,5 +70,5 @@ def start_dedup_stream(spark: SparkSession, source: str, output: str, checkpoint
 
 
 def read_dedup_output(spark: SparkSession, output: str) -> DataFrame:
-    df = spark.read.schema(OUTPUT_SCHEMA + ", batch_id bigint").parquet(output)
+    df = spark.read.schema(OUTPUT_SCHEMA).parquet(output)
     return df.drop("ingest_day", "batch_id")
