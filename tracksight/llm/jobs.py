@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksight.llm import bpe, html_extract, language_id, mixing, quality, simhash, toxicity, url_filter, vector_search
+from tracksight.llm import (
+    bpe, html_extract, language_id, mixing, quality, repeats, simhash, toxicity, url_filter, vector_search,
+)
 from tracksight.sources.parquet import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -97,4 +99,5 @@ def html_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def suffix_dedup_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes removed from every document as repeated passages, with a checksum of the rest."""
-    raise NotImplementedError
+    cut = repeats.cut_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
