@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from tracksight.llm.textbytes import SpanHasher, append_columns, code_points, ragged_index
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 300_000
 # Stand-ins for token ids: the end of a word, and a symbol that has merged into its left neighbour.
 _END, _GONE = (1 << 20) - 2, (1 << 20) - 1
 # Word endings that the split keeps together with their apostrophe.

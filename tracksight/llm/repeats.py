@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracksight.llm.suffix_merge import repeated_starts
-from tracksight.llm.textbytes import SpanHasher, mix, pieces, ragged_index, utf8
-from tracksight.session import ship_library
+from tracksight.llm.textbytes import SpanHasher, mix, pieces, prepare_workers, ragged_index, utf8
 
 LENGTH = 200
 SPREAD = 150
@@ -162,7 +161,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     ``texts`` has key and text, a key being equal only for equal texts.
     """
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     anchors = _anchor_rows(texts)
     shared = anchors.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
     candidates = anchors.join(shared, "passage").checkpoint()

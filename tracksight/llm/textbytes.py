@@ -13,12 +13,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tracksight.session import ship_library
 
 PIECE_BYTES = 1 << 20
+BATCH_ROWS = 500
 _BASE = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_BASE, -1, 2**64)
 _BYTE_CODES = np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93) ^ np.uint64(0x2545F4914F6CDD1D)
@@ -27,6 +28,18 @@ _BYTE_CODES = np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
 PieceFn = Callable[[np.ndarray, np.ndarray], Sequence]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the package importable in Python workers, and hand them texts in small batches.
+
+    Spark sends rows to Python in batches of up to 10,000, which may be
+    hundreds of megabytes of text.  A smaller setting of the session stays.
+    """
+    ship_library(spark)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, str(BATCH_ROWS))
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets (length rows + 1) of a string or binary column; null counts as empty."""
     if column.null_count:
@@ -65,7 +78,7 @@ def append_columns(df: DataFrame, text_col: str, fields: list[T.StructField],
     kept = [f for f in df.schema.fields if f.name.lower() not in new]
     df = df.select(*[df[f"`{f.name}`"] for f in kept])
     at = [f.name for f in kept].index(text_col)
-    ship_library(df.sparkSession)
+    prepare_workers(df.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracksight.session import ship_library
+from tracksight.llm.textbytes import prepare_workers
 
 TABLES = 8
 PROBES = 14
@@ -131,7 +131,7 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 5, id_col:
     their own length.  A query that finds fewer than k rows in its cells is
     asked again in all cells, so it gets every candidate if there are fewer.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def sound(df):
         vector = F.col(vector_col).cast("array<double>")
