@@ -4,6 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from tracksight.operators.dedup import dedup_requests
 from tracksight.session import fresh_workspace
 from tracksight.streaming.dedup import dedup_batch, read_dedup_output, start_dedup_stream
@@ -68,6 +70,17 @@ def test_repeat_after_the_window_is_written_again(spark):
     assert kept == [T0, T0 + dt.timedelta(days=10)]
 
 
+@pytest.mark.parametrize("cuts", [[5], [2, 5], [1, 2, 3, 4, 5]])
+def test_dedup_does_not_depend_on_batches(spark, cuts):
+    root = fresh_workspace(spark, "test_stream_cuts")
+    days = [0, 2, 4, 10, 14]  # 2 and 4 each follow a delivery within three days
+    log = [("x", 1.0, "u", "/a", "GET", 200, 1, T0 + dt.timedelta(days=d)) for d in days]
+    for i, (start, end) in enumerate(zip([0, *cuts], cuts)):
+        dedup_batch(spark, spark.createDataFrame(log[start:end], SCHEMA), i, f"{root}/out")
+    kept = sorted((r.ingest_time - T0).days for r in read_dedup_output(spark, f"{root}/out").collect())
+    assert kept == [0, 10, 14]
+
+
 def test_minute_counts_stream_matches_batch_and_restarts(spark):
     root = fresh_workspace(spark, "test_stream_counts")
     parts = [rows(0, 40), rows(40, 40), rows(80, 40)]

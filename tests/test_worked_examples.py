@@ -273,3 +273,10 @@ def test_bracketed_quantile_equals_percentile(spark):
 def test_profile_defaults_to_text_columns(spark):
     df = spark.createDataFrame([("a", 1.0, "x"), ("b", 2.0, None)], "p string, v double, q string")
     assert sorted(r.column_name for r in profiling.categorical_profile(df).collect()) == ["p", "q"]
+
+
+def test_confusion_matrix_lists_groups_without_rows(spark):
+    from tracksight.operators import evaluation
+    scored = spark.createDataFrame([("train", 0.9, 1)], "split string, score double, label int")
+    cells = evaluation.confusion_matrix(scored, 0.5, groups=("train", "validation")).collect()
+    assert len(cells) == 8 and sum(r["rows"] for r in cells) == 1

@@ -37,9 +37,18 @@ def confusion_counts(scored: DataFrame, threshold: float, score: str = "score",
 
 
 def confusion_matrix(scored: DataFrame, threshold: float = 0.5, score: str = "score",
-                     label: str = "label", by: Sequence[str] = ("split",)) -> DataFrame:
-    """One row per (group, actual, predicted), empty cells with 0 rows."""
+                     label: str = "label", by: Sequence[str] = ("split",),
+                     groups: Sequence[str] = ()) -> DataFrame:
+    """One row per (group, actual, predicted), empty cells with 0 rows.
+
+    ``groups`` names values of the first ``by`` column that are listed even
+    when no row has them; it needs ``by`` to be that one column.
+    """
     counts = confusion_counts(scored, threshold, score, label, by)
+    if groups:
+        (split,) = by
+        listed = scored.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, groups))).alias(split))
+        counts = listed.join(counts, split, "full").na.fill(0, ["rows", "tp", "fp", "fn", "tn"])
     cells = [("tn", 0, 0), ("fp", 0, 1), ("fn", 1, 0), ("tp", 1, 1)]
     stacked = F.inline(F.array(*[F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"),
                                           F.col(n).alias("rows")) for n, a, p in cells]))
@@ -85,7 +94,7 @@ def auc_of_scores(scored: DataFrame, score: str = "score", label: str = "label",
     per = cum.groupBy(*by).agg(
         F.sum(F.col("pos") * (below + F.col("neg") * F.lit(0.5))).alias("wins"),
         F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return per.select(*by, _ratio(F.col("wins"), F.col("P") * F.col("N"), None).alias("auc_score"))
+    return per.select(*by, _ratio(F.col("wins"), F.col("P").cast("double") * F.col("N"), None).alias("auc_score"))
 
 
 def roc_auc(scored: DataFrame, threshold: float = 0.5, score: str = "score",
@@ -187,7 +196,7 @@ def binned_auc(scored: DataFrame, score: str = "score", label: str = "label",
     per = cum.groupBy(*by).agg(
         F.sum(F.col("pos") * (below + F.col("neg") * F.lit(0.5))).alias("wins"),
         F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return per.select(*by, _ratio(F.col("wins"), F.col("P") * F.col("N"), None).alias("auc_score"))
+    return per.select(*by, _ratio(F.col("wins"), F.col("P").cast("double") * F.col("N"), None).alias("auc_score"))
 
 
 __all__ = [

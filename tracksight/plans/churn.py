@@ -27,8 +27,9 @@ from tracksight.operators.evaluation import (
 )
 from tracksight.operators.splitting import TEST, TRAIN, VALIDATION, chronological_split, tag_rows
 from tracksight.operators.tree_shap import TreeExplainer, explain_long, gain_importance, saved_tree_nodes
-from tracksight.plans.panel import latest_rows, loaded_panel, prepare_panel
+from tracksight.plans.panel import loaded_panel, prepare_panel
 from tracksight.session import workspace
+from tracksight.sources.parquet import read_table
 
 KEYS = (P.ACCOUNT, P.SNAPSHOT)
 #: Weight of positive training rows in the two model variants.
@@ -41,6 +42,17 @@ def _tag(*parts: object) -> str:
     return hashlib.sha1("|".join(map(str, (MODEL_VERSION, *parts))).encode()).hexdigest()[:12]
 
 
+def _run_path(spark: SparkSession, data_dir: str, *settings: object) -> str:
+    """Folder of the run for these settings and the present rows of account_snapshots.
+
+    The rows enter as their number and the sum of their hashes, so a changed
+    table gets a run of its own.
+    """
+    rows = read_table(spark, data_dir, "account_snapshots")
+    state = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return workspace(spark, "churn", _tag(data_dir, *state, *settings), "run")
+
+
 @dataclass(frozen=True)
 class ChurnDataset:
     df: DataFrame
@@ -84,7 +96,7 @@ def train_churn(spark: SparkSession, data_dir: str, lags_only: bool = False,
                 positive_weight: float | None = FULL_WEIGHT,
                 params: BoostingParams = BoostingParams()) -> ChurnRun:
     """Fit on train dates, stop early and pick the threshold on test dates, score all rows."""
-    path = workspace(spark, "churn", _tag(data_dir, lags_only, positive_weight, params), "run")
+    path = _run_path(spark, data_dir, lags_only, positive_weight, params)
     ds = churn_dataset(spark, data_dir, path)
     features = ds.lag_features if lags_only else ds.all_features
     _check_features(features)
@@ -114,7 +126,7 @@ def load_or_train(spark: SparkSession, data_dir: str, lags_only: bool = False,
                   positive_weight: float | None = FULL_WEIGHT,
                   params: BoostingParams = BoostingParams()) -> ChurnRun:
     """The run saved for these data and settings, or a new one."""
-    path = workspace(spark, "churn", _tag(data_dir, lags_only, positive_weight, params), "run")
+    path = _run_path(spark, data_dir, lags_only, positive_weight, params)
     try:
         model = BoostedModel.load(spark, path)
         scored = spark.read.parquet(f"{path}/scored")
@@ -232,9 +244,10 @@ def score_active_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score accounts with at least 25 in equity at the latest month with the saved model."""
     run = load_or_train(spark, data_dir)
     saved = BoostedModel.load(spark, run.path)
-    unlabelled = P.exclude_gap_accounts(loaded_panel(spark, data_dir))
-    feats, _, _ = P.panel_features(unlabelled)
-    active = latest_rows(feats).where(F.col(P.EQUITY) >= F.lit(P.ACTIVE_EQUITY))
+    panel = loaded_panel(spark, data_dir)
+    feats, _, _ = P.panel_features(P.exclude_gap_accounts(panel))
+    latest = panel.select(F.max(P.SNAPSHOT)).scalar()
+    active = feats.where((F.col(P.SNAPSHOT) == latest) & (F.col(P.EQUITY) >= F.lit(P.ACTIVE_EQUITY)))
     cols = list(dict.fromkeys([*KEYS, P.EQUITY, *saved.features]))
     scored = saved.probability(active.select(*cols)).select(
         *KEYS, P.EQUITY, "churn_probability",

@@ -5,7 +5,8 @@ come in another order would be read into the wrong columns.  Here every file
 is read without a header, each file's header line is found by its values,
 and each data line takes its fields from the positions its own file's header
 gives.  The header table has one row per file; AQE broadcasts it when it is
-small and falls back to a shuffle join for very many files.
+small and falls back to a shuffle join for very many files.  Reading a file
+without such a header line fails with the file's name.
 """
 
 from __future__ import annotations
@@ -33,6 +34,11 @@ def read_request_csv(spark: SparkSession, paths: str | Sequence[str],
     headers = raw.where(is_header).select(
         "file", *[(F.array_position(values, n)).alias(f"pos_{n}") for n in names])
     data = raw.where(~is_header | is_header.isNull())
-    bound = data.join(headers, "file")
-    return bound.select(*[F.element_at(values, F.col(f"pos_{n}").cast("int")).cast(t).alias(n)
+    bound = data.join(headers, "file", "left")
+
+    def position(name: str):
+        unknown = F.raise_error(F.concat(F.lit("no known header line in "), "file"))
+        return F.coalesce(F.col(f"pos_{name}").cast("int"), unknown.cast("int"))
+
+    return bound.select(*[F.element_at(values, position(n)).cast(t).alias(n)
                           for n, t in types.items()])

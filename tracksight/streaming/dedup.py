@@ -1,14 +1,14 @@
 """Streaming removal of repeated request deliveries.
 
-Within a micro-batch each request id keeps its first-arriving record (earliest
-``ingest_time``, then smallest ``ts``, ``route``, ``user_id``).  Across
-batches a record is dropped when a record with the same id was written with
-an ingest time at most ``window`` earlier; older matches do not count, so a
-record delivered again after the window is written again.  The written
-table is the state.  It is laid out as ``ingest_day=D/batch_id=N``: a batch
-reads only the day folders its window reaches, so the cost of a batch does
-not grow with the age of the stream, and a replayed batch replaces exactly
-its own partitions (dynamic partition overwrite).
+A delivery is dropped when the same request id was delivered at most
+``window`` earlier, whether or not that delivery was written; one that comes
+later than that is written again.  Deliveries at the same time count once
+(smallest ``ts``, ``route``, ``user_id``).  The rule looks at arrival times
+only, so the result does not depend on how the log is cut into batches.
+
+The times of all deliveries are kept beside the output.  Both tables are laid
+out as ``ingest_day=D/batch_id=N``: a batch reads only the days its window
+reaches, and a replayed batch replaces its own partitions.
 """
 
 from __future__ import annotations
@@ -16,48 +16,56 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tracksight.operators.dedup import first_arrival, REQUEST_ORDER
 from tracksight.streaming.common import request_stream, run_available
 
 REPEAT_WINDOW = dt.timedelta(days=3)
+DELIVERY_SCHEMA = "request_id string, ingest_time timestamp, ingest_day date, batch_id bigint"
 OUTPUT_SCHEMA = ("request_id string, ts double, user_id string, route string, method string, "
                  "status int, latency_ms int, ingest_time timestamp, ingest_day date, "
                  "batch_id bigint")
 
 
-def _written_days(spark: SparkSession, output: str, first: dt.date, last: dt.date) -> DataFrame:
+def _earlier_deliveries(spark: SparkSession, folder: str, first: dt.date, last: dt.date) -> DataFrame:
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    pattern = f"{output}/ingest_day={{{','.join(d.isoformat() for d in days)}}}"
+    pattern = f"{folder}/ingest_day={{{','.join(d.isoformat() for d in days)}}}"
     try:
-        return spark.read.schema(OUTPUT_SCHEMA).option("basePath", output).parquet(pattern)
-    except AnalysisException:
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
+        return spark.read.schema(DELIVERY_SCHEMA).option("basePath", folder).parquet(pattern)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], DELIVERY_SCHEMA)
+
+
+def _write_days(df: DataFrame, batch_id: int, folder: str) -> None:
+    (df.withColumn("ingest_day", F.to_date("ingest_time")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("ingest_day", "batch_id").parquet(folder))
 
 
 def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output: str,
                 window: dt.timedelta = REPEAT_WINDOW) -> None:
-    """Write the first deliveries of this batch that were not written recently."""
-    firsts = first_arrival(batch, "request_id", REQUEST_ORDER)
-    bounds = firsts.agg(F.min("ingest_time").alias("lo"), F.max("ingest_time").alias("hi")).first()
+    """Write the deliveries of this batch that follow no other of their id within the window."""
+    seen_folder = f"{output}_deliveries"
+    # Deliveries of one id at one time are one row before the ids are shuffled into order.
+    arrived = first_arrival(batch.withColumn("__at", F.struct("request_id", "ingest_time")), "__at", REQUEST_ORDER).drop("__at")
+    bounds = arrived.agg(F.min("ingest_time").alias("lo"), F.max("ingest_time").alias("hi")).first()
     if bounds.lo is None:
         return
     earliest = bounds.lo - window
-    recent = (_written_days(spark, output, earliest.date(), bounds.hi.date())
-              .where(F.col("batch_id") < batch_id)
-              .where(F.col("ingest_time") >= F.lit(earliest))
-              .select("request_id", F.col("ingest_time").alias("seen_at")))
-    seconds = int(window.total_seconds())
-    repeat = (F.col("seen_at") <= F.col("ingest_time")) & \
-        (F.col("seen_at") >= F.col("ingest_time") - F.make_dt_interval(secs=F.lit(seconds)))
-    dropped = firsts.alias("f").join(recent.alias("r"), "request_id").where(repeat) \
-        .select("request_id").distinct()
-    fresh = firsts.join(dropped, "request_id", "left_anti")
-    (fresh.withColumn("ingest_day", F.to_date("ingest_time"))
-     .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingest_day", "batch_id").parquet(output))
+    earlier = (_earlier_deliveries(spark, seen_folder, earliest.date(), bounds.hi.date())
+               .where((F.col("batch_id") < batch_id) & (F.col("ingest_time") >= F.lit(earliest)))
+               .select("request_id", "ingest_time", F.lit(False).alias("__new")))
+    order = Window.partitionBy("request_id").orderBy("ingest_time", "__new")
+    before = F.lag("ingest_time").over(order)
+    limit = F.col("ingest_time") - F.make_dt_interval(secs=F.lit(int(window.total_seconds())))
+    fresh = (arrived.withColumn("__new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+             .withColumn("__before", before).where(F.col("__new") & (F.col("__before").isNull() | (F.col("__before") < limit)))
+             .drop("__new", "__before"))
+    _write_days(fresh, batch_id, output)
+    _write_days(arrived.select("request_id", "ingest_time"), batch_id, seen_folder)
 
 
 def start_dedup_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
