@@ -37,7 +37,7 @@ def _large_star(graph: DataFrame) -> DataFrame:
     both = graph.union(graph.select("b", "a"))
     least = both.groupBy("a").agg(F.min("b").alias("m"))
     return (both.join(least, "a").where(F.col("b") > F.col("a"))
-            .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
+            .select(F.col("b").alias("a"), F.least("a", "m").alias("b")))
 
 
 def _small_star(graph: DataFrame) -> DataFrame:
