@@ -27,15 +27,3 @@ def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
     """
     ship_library(df.sparkSession)
     return df.repartition(worker_slots(df), *keys)
-
-
-def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
-    """Repartition only when there are fewer partitions than cores.
-
-    Also makes sure the Python workers can import this package.
-    """
-    ship_library(df.sparkSession)
-    n = worker_slots(df)
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n, *keys) if keys else df.repartition(n)

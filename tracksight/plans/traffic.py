@@ -20,6 +20,7 @@ from tracksight.operators.aggregate import (
 from tracksight.operators.buckets import time_bucket, time_bucket_multi, with_epoch_seconds
 from tracksight.operators.dedup import dedup_requests
 from tracksight.operators.history import FeatureCatalog, add_history
+from tracksight.operators.parallel import spread_groups
 from tracksight.operators.profiling import (
     control_bands, equal_width_histogram, route_bucket_counts, user_mean_rate,
 )
@@ -70,20 +71,22 @@ def event_features(requests: DataFrame, dimensions: Sequence[str] = ("route",),
                    lengths: Sequence[int] = DEFAULT_LENGTHS,
                    spec: Mapping[str, Sequence[Measure]] | None = None,
                    origin: int | None = None, differences: bool = True,
-                   approx_distinct: float | None = None) -> EventFeatures:
+                   approx_distinct: float | None = None, fixed_partitions: bool = False) -> EventFeatures:
     """Bucket, aggregate per series, then add lags, differences and averages.
 
     Plan: one scalar ``min`` for the anchor; one partial/final aggregate keyed
     by (dimensions, bucket); one exchange on the dimensions feeding a single
     ``Window`` for all history columns.  A series has at most one row per
     bucket, so the rows sorted per series are bounded by span / width however
-    much traffic a hot series carries.
+    much traffic a hot series carries.  ``fixed_partitions`` keeps that exchange
+    as wide as the session's shuffle setting, for Python stages that follow.
     """
     dims = tuple(dimensions)
     bucket = bucket_column(width)
     agg = bucket_aggregate(bucketed_requests(requests, width, origin), dims, bucket,
                            spec or GENERAL_SPEC, approx_distinct=approx_distinct)
-    df, catalog = add_history(agg.df, dims, [bucket], agg.features, lags=lags,
+    rows = spread_groups(agg.df, *dims) if fixed_partitions else agg.df
+    df, catalog = add_history(rows, dims, [bucket], agg.features, lags=lags,
                               differences=differences, lengths=lengths)
     ratio = "requests_per_user" if "requests_per_user" in agg.df.columns else None
     return EventFeatures(df, dims, bucket, agg.features, ratio, catalog)

@@ -20,7 +20,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tracksight.operators.parallel import spread_rows
+from tracksight.operators.parallel import spread_groups
 from tracksight.sources.incremental import ingest_new, read_committed
 
 LINE_SCHEMA = ("archive_path string, digest string, line_no bigint, ts_sec bigint, "
@@ -74,7 +74,7 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     An archive listed twice with identical content yields identical lines;
     they are kept once per (path, content digest, line number).
     """
-    blobs = spread_rows(archives.select("archive_path", "content"), "archive_path")
+    blobs = spread_groups(archives.select("archive_path", "content"), "archive_path")
     lines = blobs.mapInPandas(unpack_archives, LINE_SCHEMA)
     return lines.dropDuplicates(["archive_path", "digest", "line_no"])
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tracksight.operators.panel import DATE_FORMATS, NUMERIC_COLUMNS, PANEL_COLUMNS
-from tracksight.operators.parallel import spread_rows
+from tracksight.operators.parallel import spread_groups
 from tracksight.sources.incremental import ingest_new, read_committed
 
 #: Cell texts that mean "missing" in the exports.
@@ -52,7 +52,7 @@ def split_export(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def export_fields(exports: DataFrame) -> DataFrame:
     """Non-blank data lines of every export file as arrays of field texts."""
-    files = spread_rows(exports.select("file_path", "content"), "file_path")
+    files = spread_groups(exports.select("file_path", "content"), "file_path")
     return files.mapInPandas(split_export, FIELDS_SCHEMA)
 
 
