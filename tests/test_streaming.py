@@ -9,7 +9,7 @@ import pytest
 from tracksight.operators.dedup import dedup_requests
 from tracksight.session import fresh_workspace
 from tracksight.streaming.dedup import dedup_batch, read_dedup_output, start_dedup_stream
-from tracksight.streaming.minute_counts import read_minute_counts, start_minute_counts
+from tracksight.streaming.minute_counts import count_batch, read_minute_counts, start_minute_counts
 
 SCHEMA = ("request_id string, ts double, user_id string, route string, method string, "
           "status int, latency_ms int, ingest_time timestamp")
@@ -100,10 +100,20 @@ def test_minute_counts_stream_matches_batch_and_restarts(spark):
 
 def test_rows_far_behind_the_stream_are_dropped(spark):
     root = fresh_workspace(spark, "test_stream_late")
-    from tracksight.streaming.minute_counts import count_batch
     now = [("a", 1_000_000.0, "u", "/a", "GET", 200, 1, T0)]
     late = [("b", 1_000_000.0 - 4 * 86_400, "u", "/a", "GET", 200, 1, T0 + dt.timedelta(hours=1)),
             ("c", 1_000_000.0 - 2 * 86_400, "u", "/a", "GET", 200, 1, T0 + dt.timedelta(hours=1))]
     count_batch(spark, spark.createDataFrame(now, SCHEMA), 0, root)
     count_batch(spark, spark.createDataFrame(late, SCHEMA), 1, root)
     assert read_minute_counts(spark, root).agg(F.sum("requests")).first()[0] == 2
+
+
+@pytest.mark.parametrize("cuts", [[5], [2, 5], [1, 2, 3, 4, 5]])
+def test_minute_counts_do_not_depend_on_batches(spark, cuts):
+    root = fresh_workspace(spark, "test_count_cuts")
+    days = [10, 8, 6, 14, 10]  # the third and the last are over three days behind an earlier arrival
+    log = [(str(i), 86_400.0 * d, "u", "/a", "GET", 200, 1, T0 + dt.timedelta(minutes=50 * i)) for i, d in enumerate(days)]
+    for i, (start, end) in enumerate(zip([0, *cuts], cuts)):
+        count_batch(spark, spark.createDataFrame(log[start:end], SCHEMA), i, root)
+    got = read_minute_counts(spark, root).select(F.unix_seconds("window_start") / 86_400, "requests", "distinct_users")
+    assert sorted(map(tuple, got.collect())) == [(8, 1, 1), (10, 1, 1), (14, 1, 1)]

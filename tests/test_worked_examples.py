@@ -261,12 +261,12 @@ def test_dedup_keeps_first_arrival_with_null_tie_breaks(spark):
     assert dedup_requests(df).columns == df.columns
 
 
-def test_bracketed_quantile_equals_percentile(spark):
+def test_exact_quantile_equals_percentile(spark):
     df = spark.range(20_000).select(((F.col("id") * 7919) % 10_007 / 3.0).alias("s"))
     want = df.agg(F.percentile("s", F.lit(0.003))).first()[0]
-    got = anomaly.exact_quantile(df, "s", 0.003, accuracy=10_000, bracket_rows=100)
+    got = anomaly.exact_quantile(df, "s", 0.003)
     assert got == pytest.approx(want, abs=1e-12)
-    assert anomaly.exact_quantile(df, "s", 0.5, accuracy=1_000, bracket_rows=100) == pytest.approx(
+    assert anomaly.exact_quantile(df, "s", 0.5) == pytest.approx(
         df.agg(F.percentile("s", F.lit(0.5))).first()[0], abs=1e-12)
 
 

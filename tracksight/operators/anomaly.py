@@ -12,24 +12,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tracksight.operators.ordered import running_totals
+from tracksight.session import written_once
+
 FLAGGED, NORMAL = -1, 1
 
 
 def contamination_cut(scores: DataFrame, score: str, contamination: float,
                       exact: bool = True, accuracy: int = 10_000) -> Column:
-    """The ``contamination`` quantile of the scores as a scalar-subquery column.
+    """The ``contamination`` quantile of the scores as a column.
 
     ``exact`` uses linear interpolation between the two closest order
-    statistics (``percentile``), which keeps a count per distinct score in
-    the aggregation buffer.  For inputs with too many distinct scores use
-    ``exact=False``: a sketch whose rank error is ``1/accuracy`` of the rows.
+    statistics (see ``exact_quantile``).  ``exact=False`` takes one pass with
+    a sketch whose rank error is ``1/accuracy`` of the rows.
     """
     if not 0.0 <= contamination <= 1.0:
         raise ValueError("contamination must lie in [0, 1]")
+    if exact:
+        return F.lit(exact_quantile(scores, score, contamination)).cast("double")
     s = F.col(score).cast("double")
-    agg = (F.percentile(s, F.lit(contamination)) if exact
-           else F.percentile_approx(s, F.lit(contamination), F.lit(accuracy)))
-    return scores.select(agg.cast("double")).scalar()
+    return scores.select(F.percentile_approx(s, F.lit(contamination), F.lit(accuracy)).cast("double")).scalar()
 
 
 def flag_below(scores: DataFrame, score: str, cut: Column | float, out: str = "flag") -> DataFrame:
@@ -65,37 +67,19 @@ def anomalous_series(flagged: DataFrame, dimensions: Sequence[str], flag: str =
     return flagged.join(counts, list(dimensions), "inner")
 
 
-#: Above this many rows the exact quantile is found by bracketing, not ``percentile``.
-BRACKET_ROWS = 5_000_000
-
-
-def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 1_000_000,
-                   bracket_rows: int = BRACKET_ROWS) -> float | None:
+def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:
     """The linear-interpolation ``q`` quantile of a column, exactly, as a number.
 
-    Small inputs use ``percentile``.  Large ones avoid its per-distinct-value
-    buffer: a quantile sketch with rank error ``1/accuracy`` brackets the two
-    order statistics needed, one count gives the rank of the bracket's lower
-    edge, and only the rows inside the bracket (about ``2n/accuracy``) are
-    ordered to pick the two values.  NULLs are ignored; ``None`` if no values.
+    Rows are counted per distinct value; running totals over those counts,
+    taken in parallel ranges, say where the two order statistics lie.  NULLs
+    are ignored; ``None`` if there are no values.
     """
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
+    counts = written_once(values.groupBy("v").agg(F.count(F.lit(1)).alias("n")))
+    n = counts.agg(F.sum("n")).first()[0]
+    if n is None:
         return None
-    if n <= bracket_rows:
-        return values.agg(F.percentile("v", F.lit(q))).first()[0]
-    h = q * (n - 1)
-    k = int(math.floor(h))
-    frac = h - k
-    eps = 4.0 / accuracy
-    lo_q, hi_q = max(0.0, (k / (n - 1)) - eps), min(1.0, ((k + 1) / (n - 1)) + eps)
-    lo, hi = values.agg(F.percentile_approx("v", [lo_q, hi_q], accuracy)).first()[0]
-    below = values.where(F.col("v") < lo).count()
-    inside = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
-    if below > k or below + inside.count() < min(k + 2, n):
-        return values.agg(F.percentile("v", F.lit(q))).first()[0]
-    picked = [r.v for r in inside.orderBy("v").offset(k - below).limit(2).collect()]
-    if len(picked) == 1 or frac == 0.0:
-        return float(picked[0])
-    return float(picked[0] + frac * (picked[1] - picked[0]))
+    place = q * (n - 1)
+    low, high = (F.min(F.when(F.col("cum_n") > at, F.col("v"))) for at in (math.floor(place), math.ceil(place)))
+    low, high = running_totals(counts, "v", ["n"]).agg(low, high).first()
+    return low + (place - math.floor(place)) * (high - low)

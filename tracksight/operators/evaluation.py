@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tracksight.operators.ordered import running_totals, with_previous, with_ranges
+from tracksight.session import written_once
 
 
 def _ratio(num: Column, den: Column, zero: float | None = 0.0) -> Column:
@@ -88,7 +89,7 @@ def auc_of_scores(scored: DataFrame, score: str = "score", label: str = "label",
 
     NULL when a class is absent from the group.
     """
-    counts = score_counts(scored, score, label, by)
+    counts = written_once(score_counts(scored, score, label, by))
     cum = running_totals(counts, score, ["neg"], by, descending=False, ranges=ranges)
     below = F.col("cum_neg") - F.col("neg")
     per = cum.groupBy(*by).agg(
@@ -115,10 +116,12 @@ def roc_auc(scored: DataFrame, threshold: float = 0.5, score: str = "score",
 def precision_recall_curve(scored: DataFrame, score: str = "score", label: str = "label",
                            by: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
     """tp, fp, precision and recall of ``score >= t`` at every distinct score ``t``."""
-    counts = score_counts(scored, score, label, by)
+    return _curve(written_once(score_counts(scored, score, label, by)), score, by, ranges)
+
+
+def _curve(counts: DataFrame, score: str, by: Sequence[str], ranges: int | None) -> DataFrame:
     cum = running_totals(counts, score, ["pos", "neg"], by, descending=True, ranges=ranges)
-    total_pos = scored.select(F.count_if(F.col(label) == 1)).scalar() if not by else None
-    P = total_pos if total_pos is not None else F.sum("pos").over(Window.partitionBy(*by))
+    P = F.max("cum_pos").over(Window.partitionBy(*by)) if by else counts.select(F.sum("pos")).scalar()
     out = cum.select(*by, F.col(score).alias("threshold"),
                      F.col("cum_pos").cast("bigint").alias("tp"),
                      F.col("cum_neg").cast("bigint").alias("fp"),
@@ -134,8 +137,9 @@ def best_f1_threshold(scored: DataFrame, score: str = "score", label: str = "lab
 
     F1 is ``2tp / (tp + fp + P)`` (0 when that is 0/0).  One row.
     """
-    curve = precision_recall_curve(scored, score, label, ranges=ranges)
-    P = scored.select(F.count_if(F.col(label) == 1)).scalar()
+    counts = written_once(score_counts(scored, score, label))
+    curve = _curve(counts, score, (), ranges)
+    P = counts.select(F.sum("pos")).scalar()
     f1 = _ratio(2 * F.col("tp"), F.col("tp") + F.col("fp") + P)
     return (curve.withColumn("f1", f1)
             .orderBy(F.desc("f1"), F.asc("threshold")).limit(1)
@@ -150,12 +154,10 @@ def roc_curve(scored: DataFrame, score: str = "score", label: str = "label",
     next lower score differ from its own (a non-zero second difference of
     the cumulative counts).  The start point (0, 0) has a NULL threshold.
     """
-    counts = score_counts(scored, score, label)
+    counts = written_once(score_counts(scored, score, label))
     cum = running_totals(counts, score, ["pos", "neg"], descending=True, ranges=ranges)
     nxt = with_previous(cum, score, ["pos", "neg"], ranges=ranges, prefix="lower_")
-    totals = scored.agg(F.count_if(F.col(label) == 1).alias("P"),
-                        F.count_if(F.col(label) != 1).alias("N"))
-    P, N = totals.select("P").scalar(), totals.select("N").scalar()
+    P, N = counts.select(F.sum("pos")).scalar(), counts.select(F.sum("neg")).scalar()
     top = counts.select(F.max(score)).scalar()
     keep = ((F.col(score) == top) | F.col("lower_pos").isNull()
             | (F.col("lower_pos") != F.col("pos")) | (F.col("lower_neg") != F.col("neg")))

@@ -5,7 +5,7 @@ ordered values are cut into ranges at approximate quantiles (one sketch
 aggregate; only the range edges reach the driver), running sums are taken
 inside each range in parallel, and each range is shifted by the total of the
 ranges before it.  The per-range totals table has one row per range and
-group, so it is broadcast.  Results are exact: the quantiles only decide
+group; Spark broadcasts it while it is small.  Results are exact: the quantiles only decide
 where ranges start, not what is summed.
 """
 
@@ -66,7 +66,7 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
     offsets = totals.select(*by, RANGE, *[
         (F.sum(f"__tot_{c}").over(outer) - F.col(f"__tot_{c}")).alias(f"__off_{c}")
         for c in value_cols])
-    joined = ranged.join(F.broadcast(offsets), [*by, RANGE])
+    joined = ranged.join(offsets, [*by, RANGE])
     return joined.select(*df.columns, *[
         (F.sum(c).over(inner) + F.col(f"__off_{c}")).alias(f"{prefix}{c}") for c in value_cols])
 
@@ -88,7 +88,7 @@ def with_previous(df: DataFrame, order_col: str, value_cols: Sequence[str],
     prev_range = Window.partitionBy(*by).orderBy(RANGE)
     carried = lasts.select(*by, RANGE, *[
         F.lag(f"__last_{c}").over(prev_range).alias(f"__carry_{c}") for c in value_cols])
-    joined = ranged.join(F.broadcast(carried), [*by, RANGE])
+    joined = ranged.join(carried, [*by, RANGE])
     first_in_range = F.row_number().over(inner) == 1
     return joined.select(*df.columns, *[
         F.when(first_in_range, F.col(f"__carry_{c}"))

@@ -146,11 +146,11 @@ def _without_gap_accounts(collapsed: DataFrame, all_dates: Column) -> DataFrame:
 def exclude_gap_accounts(panel: DataFrame) -> DataFrame:
     """Rows of accounts with a non-null id and no gap; all columns unchanged.
 
-    The gap test runs as window aggregates per account over the collapsed
-    rows, so the look-ahead label that follows reuses the same partitioning.
+    Only dates and ids are shuffled to find the gaps; the panel itself is not
+    while the list of gap accounts is small enough for Spark to broadcast.
     """
-    kept = _without_gap_accounts(collapse_copies(panel), distinct_snapshot_dates(panel))
-    return expand_copies(kept).select(*panel.columns)
+    gaps = find_gap_accounts(panel).select(ACCOUNT)
+    return panel.where(F.col(ACCOUNT).isNotNull()).join(gaps, ACCOUNT, "left_anti").select(*panel.columns)
 
 
 def churn_label(current: Column, upcoming: Column, threshold: float = ACTIVE_EQUITY) -> Column:

@@ -15,6 +15,13 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 BAND_Z = 1.96
 
 
+def band_columns(value: str, names: tuple[str, str, str, str], z: float = BAND_Z) -> list[Column]:
+    """Aggregates of ``value``: mean, population deviation, lower and upper band."""
+    mean, sd = F.avg(value), F.stddev_pop(value)
+    columns = (mean, sd, mean - F.lit(z) * sd, mean + F.lit(z) * sd)
+    return [c.alias(n) for c, n in zip(columns, names)]
+
+
 def control_bands(per_bucket: DataFrame, group: str, value: str, z: float = BAND_Z,
                   names: tuple[str, str, str, str] | None = None,
                   count_name: str = "buckets") -> DataFrame:
@@ -25,16 +32,8 @@ def control_bands(per_bucket: DataFrame, group: str, value: str, z: float = BAND
     """
     mean_n, sd_n, lo_n, hi_n = names or (f"mean_{value}", f"sd_{value}",
                                          "lower_band", "upper_band")
-    stats = per_bucket.groupBy(group).agg(
-        F.count(F.lit(1)).alias(count_name),
-        F.avg(value).alias(mean_n),
-        F.stddev_pop(value).alias(sd_n),
-    )
-    return stats.select(
-        group, count_name, mean_n, sd_n,
-        (F.col(mean_n) - F.lit(z) * F.col(sd_n)).alias(lo_n),
-        (F.col(mean_n) + F.lit(z) * F.col(sd_n)).alias(hi_n),
-    )
+    return per_bucket.groupBy(group).agg(F.count(F.lit(1)).alias(count_name),
+                                         *band_columns(value, (mean_n, sd_n, lo_n, hi_n), z))
 
 
 def route_bucket_counts(bucketed: DataFrame, bucket_col: str, route: str = "route",

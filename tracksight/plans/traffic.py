@@ -22,7 +22,7 @@ from tracksight.operators.dedup import dedup_requests
 from tracksight.operators.history import FeatureCatalog, add_history
 from tracksight.operators.parallel import spread_groups
 from tracksight.operators.profiling import (
-    control_bands, equal_width_histogram, route_bucket_counts, user_mean_rate,
+    band_columns, control_bands, equal_width_histogram, route_bucket_counts, user_mean_rate,
 )
 from tracksight.session import workspace
 from tracksight.sources.parquet import read_table
@@ -225,11 +225,10 @@ def traffic_exploration(requests: DataFrame, out_dir: str | None = None) -> Data
     labelled = time_bucket_multi(with_epoch_seconds(requests), EXPLORATION_WIDTHS)
     minute = bucket_column(60)
     per_bucket = route_bucket_counts(labelled, minute)
-    req = control_bands(per_bucket, "route", "requests",
-                        names=("mean_requests", "sd_requests", "request_lower", "request_upper"))
-    usr = control_bands(per_bucket, "route", "users",
-                        names=("mean_users", "sd_users", "user_lower", "user_upper"))
-    out = req.join(usr.drop("buckets"), "route")
+    out = per_bucket.groupBy("route").agg(
+        F.count(F.lit(1)).alias("buckets"),
+        *band_columns("requests", ("mean_requests", "sd_requests", "request_lower", "request_upper")),
+        *band_columns("users", ("mean_users", "sd_users", "user_lower", "user_upper")))
     if out_dir is not None:
         labelled.select("request_id", "ts_sec", *[bucket_column(w) for w in EXPLORATION_WIDTHS]) \
             .write.mode("overwrite").parquet(f"{out_dir}/bucket_labels")

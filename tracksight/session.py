@@ -15,7 +15,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -91,6 +91,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """The rows as a checkpoint on shared storage, for tables that several passes read."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def workspace(spark: SparkSession, *parts: str) -> str:
     """A path under the shared workspace folder of this session.
 
