@@ -1,11 +1,14 @@
 """Operators that compare rows with each other, against brute force.  All rows are made up for the tests."""
 
 import collections
+import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tracksight.llm import mixing, repeats, simhash, url_filter, vector_search
 from tracksight.llm.components import connected_components
 
@@ -123,6 +126,20 @@ def test_mix_stays_within_one_block_of_its_weights(spark):
     assert mixing.in_mix_order(docs.limit(0)).count() == 0
 
 
+def test_token_ids_carry_the_mix(spark, tmp_path, monkeypatch):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    monkeypatch.setattr(mixing.schedule, "__defaults__", (*mixing.schedule.__defaults__[:-2], 100, mixing.PERIOD))
+    docs = spark.createDataFrame([(i, "word " * (1 + i % 40), "abc"[i % 7 % 3]) for i in range(400)],
+                                 "doc_id long, text string, source string")
+    want = {r["doc_id"]: r["mix_slot"] for r in mixing.schedule(docs).collect()}
+    assert len(set(want.values())) > 100
+    docs.repartition(6).write.parquet(f"{tmp_path}/docs")
+    got = corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    assert {r["doc_id"]: r["mix_slot"] for r in got} == want
+    assert [r["mix_slot"] for r in got] == sorted(want.values())
+
+
 def test_url_rules_and_aliases(spark):
     rule = url_filter.Rule
     rules = [rule("net", "/", "block"), rule("ok.net", "/en/", "allow"), rule("com", "/bad/", "block")]

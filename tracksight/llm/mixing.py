@@ -105,12 +105,15 @@ def schedule(df: DataFrame, weights: dict | None = None, id_col: str = "doc_id",
 
 
 def in_mix_order(df: DataFrame, weights: dict | None = None, id_col: str = "doc_id", source_col: str = "source",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", keep_slot: bool = False) -> DataFrame:
     """The rows of ``df`` sorted into the mix: partition by partition, slot by slot.
 
-    Written out, part files in name order are the training order.  Within a
-    slot, rows follow a hash of their id.
+    Written out, part files in name order are the training order.  Spark reads
+    files back in another order, so a reader that needs the mix has to sort by
+    mix_slot, which ``keep_slot`` adds.  Within a slot, rows follow a hash of
+    their id.
     """
     mixed = schedule(df, weights, id_col, source_col, text_col)
     order = ["mix_slot", F.xxhash64(F.col(id_col)), F.col(id_col)]
-    return mixed.orderBy(*order).select(*[f"`{c}`" for c in df.columns])
+    return mixed.orderBy(*order).select(*[f"`{c}`" for c in df.columns if c != "mix_slot" or not keep_slot],
+                                         *["mix_slot"] * keep_slot)
