@@ -109,12 +109,16 @@ def test_neighbours_of_small_and_tied_tables(spark):
 
 
 def test_mix_stays_within_one_block_of_its_weights(spark):
-    parts = mixing.whole_parts({"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05, "e": 0.001})
-    slots = mixing.fair_slots(parts)
-    assert sorted(s for own in slots.values() for s in own) == list(range(mixing.PERIOD))
-    for source, own in slots.items():
-        done = np.cumsum(np.isin(np.arange(mixing.PERIOD), own))
-        assert np.abs(done - parts[source] / mixing.PERIOD * np.arange(1, mixing.PERIOD + 1)).max() < 1
+    many = {f"s{i}": 0.7 / 1200 for i in range(1200)}
+    for weights, count in (({"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05, "e": 0.001}, 3000), ({"hot": 0.3} | many, 4000)):
+        share = {s: w / sum(weights.values()) for s, w in weights.items()}
+        slots = mixing.fair_slots(weights, {s: int(count * w) + 2 for s, w in share.items()})
+        assert sorted(s for own in slots.values() for s in own)[:count] == list(range(count))
+        for source, own in slots.items():
+            done = np.cumsum(np.isin(np.arange(count), own))
+            assert np.abs(done - share[source] * np.arange(1, count + 1)).max() < 1 + 1e-9
+    last = mixing.fair_slots({"a": 1, "b": 0}, {"a": 3, "b": 2})
+    assert list(last["a"]) == [0, 1, 2] and list(last["b"]) == [3, 4]
     docs = spark.createDataFrame([(i, "t" * 10, "a" if i % 3 else None) for i in range(90)] + [(None, None, "b")],
                                  "doc_id long, text string, source string")
     out = mixing.schedule(docs, {"a": 2, "": 1}, block_chars=50)
@@ -129,7 +133,7 @@ def test_mix_stays_within_one_block_of_its_weights(spark):
 def test_token_ids_carry_the_mix(spark, tmp_path, monkeypatch):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
-    monkeypatch.setattr(mixing.schedule, "__defaults__", (*mixing.schedule.__defaults__[:-2], 100, mixing.PERIOD))
+    monkeypatch.setattr(mixing.schedule, "__defaults__", (*mixing.schedule.__defaults__[:-1], 100))
     docs = spark.createDataFrame([(i, "word " * (1 + i % 40), "abc"[i % 7 % 3]) for i in range(400)],
                                  "doc_id long, text string, source string")
     want = {r["doc_id"]: r["mix_slot"] for r in mixing.schedule(docs).collect()}

@@ -6,57 +6,58 @@ released at slot floor((j - 1) / w) and due by slot ceil(j / w); in each slot
 the released block with the earliest deadline goes next.  At any point of the
 mix each source is then less than one block away from its share.
 
-Weights are whole parts of a fixed number of slots, after which the schedule
-repeats, so a small table holds it whatever the size of the corpus.  Every
-document appears once.  When a source runs out, its slots stay empty and the
-others go on in the proportions of their weights.
+Weights are taken exactly, as fractions.  The schedule covers all blocks with
+one number each, so it stays small next to the corpus.  Every document
+appears once.  When a source runs out, its slots stay empty and the others go
+on in the proportions of their weights.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
+from array import array
+from fractions import Fraction
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PERIOD = 1000
 BLOCK_CHARS = 1_000_000
 _SEED = 20_011
 
 
-def whole_parts(weights: dict, period: int = PERIOD) -> dict:
-    """Weights as whole numbers of slots that add up to the period, at least one each."""
-    if len(weights) > period:
-        raise ValueError(f"{len(weights)} sources do not fit a period of {period} slots")
-    total = sum(weights.values())
-    exact = {s: w * (period - len(weights)) / total for s, w in weights.items()}
-    parts = {s: 1 + math.floor(x) for s, x in exact.items()}
-    by_rest = sorted(weights, key=lambda s: (math.floor(exact[s]) - exact[s], str(s)))
-    for s in by_rest[: period - sum(parts.values())]:
-        parts[s] += 1
-    return parts
+def fair_slots(weights: dict, blocks: dict) -> dict[object, array]:
+    """The slot of each block of each source, in block order.
 
-
-def fair_slots(parts: dict, period: int = PERIOD) -> dict[object, list[int]]:
-    """The slots of each source's blocks within one period.
-
-    Equal deadlines go to the block whose successor's window overlaps its own
-    and then to the heavier source, so the earliest-deadline order is unique.
+    Of equal deadlines, the heavier source goes first.  Sources of weight 0
+    have no share while others last; they follow at the end, in equal shares.
     """
-    slots = {s: [] for s in parts}
-    waiting = [(0, i, s) for i, s in enumerate(sorted(parts, key=lambda s: (-parts[s], str(s))))]
-    heapq.heapify(waiting)
+    exact = {s: Fraction(w) for s, w in weights.items() if w > 0}
+    scale = lcm(*[w.denominator for w in exact.values()])
+    parts = {s: int(w * scale) for s, w in exact.items()}
+    total = sum(parts.values())
+    order = sorted(parts, key=lambda s: (-parts[s], str(s)))
+    slots = {s: array("q") for s in weights}
+    waiting = [(0, i) for i in range(len(order))]
     ready: list = []
-    for slot in range(period):
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
-            _, i, s = heapq.heappop(waiting)
-            due = (len(slots[s]) + 1) * period
-            heapq.heappush(ready, (-(-due // parts[s]), due % parts[s] == 0, i, s))
-        _, _, i, s = heapq.heappop(ready)
+            _, i = heapq.heappop(waiting)
+            s = order[i]
+            heapq.heappush(ready, (-(-(len(slots[s]) + 1) * total // parts[s]), i))
+        _, i = heapq.heappop(ready)
+        s = order[i]
         slots[s].append(slot)
-        if len(slots[s]) < parts[s]:
-            heapq.heappush(waiting, (len(slots[s]) * period // parts[s], i, s))
+        slot += 1
+        if len(slots[s]) < blocks[s]:
+            heapq.heappush(waiting, (len(slots[s]) * total // parts[s], i))
+    if rest := {s: 1 for s in weights if s not in parts}:
+        for s, own in fair_slots(rest, blocks).items():
+            slots[s].extend(slot + k for k in own)
     return slots
 
 
@@ -76,7 +77,7 @@ def source_sizes(df: DataFrame, source_col: str = "source", text_col: str = "tex
 
 
 def schedule(df: DataFrame, weights: dict | None = None, id_col: str = "doc_id", source_col: str = "source",
-             text_col: str = "text", block_chars: int = BLOCK_CHARS, period: int = PERIOD) -> DataFrame:
+             text_col: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Add mix_block (from 1) and mix_slot to every row; all columns stay.
 
     ``weights`` maps sources to their share; by default shares follow the
@@ -90,18 +91,17 @@ def schedule(df: DataFrame, weights: dict | None = None, id_col: str = "doc_id",
     if not sizes:
         return df.withColumns({"mix_block": F.lit(0).cast("long"), "mix_slot": F.lit(0).cast("long")})
     given = weights or tempered_weights(sizes)
-    parts = whole_parts({s: given.get(s, min(given.values())) for s in sizes}, period)
-    slots = fair_slots(parts, period)
-    blocks = F.create_map(*[F.lit(x) for s, n in sizes.items() for x in (s, max(1, round(n / block_chars)))])
-    plan = F.create_map(*[x for s in sizes for x in (F.lit(s), F.lit(slots[s]))])
-
-    source = _source(source_col)
-    block = F.pmod(F.xxhash64(F.col(id_col), F.lit(_SEED)), F.element_at(blocks, source).cast("long")) + 1
-    own = F.element_at(plan, source)
-    turn = F.col("mix_block") - 1
-    slot = (F.floor(turn / F.size(own)) * period
-            + F.element_at(own, (F.pmod(turn, F.size(own)) + 1).cast("int"))).cast("long")
-    return df.withColumn("mix_block", block).withColumn("mix_slot", slot)
+    slots = fair_slots({s: given.get(s, min(given.values())) for s in sizes},
+                       {s: max(1, round(n / block_chars)) for s, n in sizes.items()})
+    plan = df.sparkSession.createDataFrame(pa.table({
+        "_mix_source": pa.array(slots, pa.string()),
+        "_mix_slots": pa.array([memoryview(own) for own in slots.values()], pa.list_(pa.int64()))}))
+
+    turn = F.pmod(F.xxhash64(F.col(id_col), F.lit(_SEED)), F.size("_mix_slots").cast("long")).cast("int") + 1
+    return (df.join(F.broadcast(plan), _source(source_col) == F.col("_mix_source"), "left")
+            .withColumn("mix_block", turn.cast("long"))
+            .withColumn("mix_slot", F.element_at("_mix_slots", turn))
+            .drop("_mix_source", "_mix_slots"))
 
 
 def in_mix_order(df: DataFrame, weights: dict | None = None, id_col: str = "doc_id", source_col: str = "source",
