@@ -144,6 +144,17 @@ def test_token_ids_carry_the_mix(spark, tmp_path, monkeypatch):
     assert [r["mix_slot"] for r in got] == sorted(want.values())
 
 
+def test_repeated_rows_stay_once_and_keep_their_text(spark):
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(80)) for _ in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (3, texts[1]), (4, texts[2]), (4, texts[3]), (None, "x"), (3, texts[1])]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_one_per_group(df)
+    want = [(1, texts[0]), (2, texts[1]), (4, texts[2]), (4, texts[3]), (None, "x")]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+    assert sorted(map(tuple, repeats.remove_repeats(kept).collect()), key=str) == sorted(want, key=str)
+
+
 def test_url_rules_and_aliases(spark):
     rule = url_filter.Rule
     rules = [rule("net", "/", "block"), rule("ok.net", "/en/", "allow"), rule("com", "/bad/", "block")]

@@ -101,6 +101,19 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     return pairs.union(named.join(hubs, "name").select(F.col("fp").alias("a"), "b").where("a != b"))
 
 
+def _grouped(df: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
+    """Id, fingerprint, component_id and group of every row; a group is named by one of its fingerprints."""
+    rows = add_fingerprints(df.select(F.col(id_col), F.col(text_col)), text_col, shingle_words).select(
+        F.col(id_col), "fingerprint").checkpoint()
+    prints = rows.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(id_col).alias("first")).checkpoint()
+    groups = connected_components(fingerprint_links(prints.select("fp")))
+    joined = prints.join(groups, prints["fp"] == groups["node"], "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("group"))
+    least = joined.groupBy("group").agg(F.min("first").alias("component_id"))
+    labels = joined.join(least, "group").select(F.col("fp").alias("fingerprint"), "component_id", "group")
+    return rows.join(labels, "fingerprint").select(id_col, "fingerprint", "component_id", "group")
+
+
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 3) -> DataFrame:
     """Return id, fingerprint and component_id, the smallest id that links of two bits can reach.
@@ -110,23 +123,25 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     link like any other.  Repeated rows are returned as often as they occur;
     an empty table gives an empty result.
     """
-    rows = add_fingerprints(df.select(F.col(id_col), F.col(text_col)), text_col, shingle_words).select(
-        F.col(id_col), "fingerprint").checkpoint()
-    prints = rows.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(id_col).alias("first")).checkpoint()
-    groups = connected_components(fingerprint_links(prints.select("fp")))
-    joined = prints.join(groups, prints["fp"] == groups["node"], "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("group"))
-    least = joined.groupBy("group").agg(F.min("first").alias("component_id"))
-    labels = joined.join(least, "group").select(F.col("fp").alias("fingerprint"), "component_id")
-    return rows.join(labels, "fingerprint").select(id_col, "fingerprint", "component_id")
+    return _grouped(df, id_col, text_col, shingle_words).drop("group")
 
 
 def keep_one_per_group(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = 3) -> DataFrame:
-    """Rows of ``df`` with the smallest id of their near-duplicate group; all columns stay.
+    """One row of ``df`` for each near-duplicate group, that with the smallest id; all columns stay.
 
-    Rows without an id are kept, as nothing can name them as a copy.
+    Rows that share an id are told apart by their fingerprints, so a repeated
+    row stays once and another text under the same id stays too.  Rows without
+    an id are kept, as nothing can name them as a copy.
     """
-    groups = near_duplicates(df, id_col, text_col, shingle_words)
-    others = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return df.join(others, id_col, "left_anti")
+    groups = _grouped(df, id_col, text_col, shingle_words).checkpoint()
+    others = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
+    repeated = groups.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col).checkpoint()
+    if repeated.isEmpty():
+        return df.join(others, id_col, "left_anti")
+    single = df.join(others.union(repeated).distinct(), id_col, "left_anti")
+    first = (groups.join(repeated, id_col, "left_semi").where(F.col(id_col) == F.col("component_id"))
+             .select(id_col, F.col("fingerprint").alias("_print"), F.col("group").alias("_group")).distinct())
+    again = add_fingerprints(df.join(repeated, id_col, "left_semi"), text_col, shingle_words, "_print")
+    kept = again.join(first, [id_col, "_print"]).dropDuplicates(["_group"])
+    return single.select(*[f"`{c}`" for c in df.columns]).union(kept.select(*[f"`{c}`" for c in df.columns]))
