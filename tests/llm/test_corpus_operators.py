@@ -169,3 +169,17 @@ def test_url_rules_and_aliases(spark):
     assert got[1] == ("a.ok.net", "/en/x", "ok.net/en/", "allow") and got[2] == ("ok.net", "/de", "net/", "block")
     assert got[3][2:] == (None, "allow") and got[4] == got[5] == ("", "", None, "allow")
     assert got[6][3] == got[7][3] == "block" and got[8][3] == got[9][3] == "allow"
+
+
+def test_aliases_of_every_spelling(spark):
+    link, forward = "<link rel=canonical href='{}'>", '<meta http-equiv="refresh" content="0; url={}">'
+    cases = [
+        (forward.format("next.html"), "http://a.org/x/next.html"), (link.format("?id=2"), "http://a.org/x/y?id=2"),
+        (link.format("/p?a=1&amp;b=2&#38;c=&#xe9;"), "http://a.org/p?a=1&b=2&c=\u00e9"), (forward.format("'/q'"), "http://a.org/q"),
+        ("<LINK REL='CANONICAL' HREF='HTTP://B.org/1'>", "HTTP://B.org/1"), (link.format("../../z/./w/.."), "http://a.org/z/"),
+        (link.format("r?to=http://c.org/"), "http://a.org/x/r?to=http://c.org/"), (link.format("mailto:a"), None), (link.format("#top"), None)]
+    start = "http://a.org/x/y?q=/1/2#"
+    df = spark.createDataFrame([(f"{start}{i}", html) for i, (html, _) in enumerate(cases)], "url string, html string")
+    assert dict(url_filter.page_aliases(df).collect()) == {f"{start}{i}": to for i, (_, to) in enumerate(cases) if to}
+    bare = spark.createDataFrame([("http://a.org", link.format("n"))], "url string, html string")
+    assert url_filter.page_aliases(bare).first()["to_url"] == "http://a.org/n"

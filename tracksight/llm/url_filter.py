@@ -20,7 +20,7 @@ from tracksight.llm.components import connected_components
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # A link element that names the canonical URL, and a page that forwards at once, attributes in either order.
 _CANONICAL = (r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""")
-_REFRESH = (r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["']?[^"'>]*?url\s*=\s*([^"'\s>]+)""")
+_REFRESH = (r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["']?[^"'>]*?url\s*=\s*["']?([^"'\s>]+)""")
 
 
 class Rule(NamedTuple):
@@ -60,17 +60,58 @@ def _address(url: Column) -> Column:
     return F.concat(url_host(url), url_path(url), query)
 
 
+def _characters(text: Column) -> Column:
+    """Text with its numbered and its five basic named character references replaced."""
+    pieces = F.split(text, r"&#(?=[0-9]{1,7};|[xX][0-9a-fA-F]{1,6};)")
+
+    def replaced(piece: Column) -> Column:
+        number = F.regexp_extract(piece, r"^([xX]?[0-9a-fA-F]+);", 1)
+        code = F.when(F.lower(number).startswith("x"), F.conv(F.substring(number, 2, 6), 16, 10)).otherwise(number).cast("int")
+        known = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        return F.when(known, F.concat(character, F.regexp_replace(piece, "^[^;]*;", ""))).otherwise(F.concat(F.lit("&#"), piece))
+
+    out = F.when(text.contains("&#"), F.concat(
+        pieces[0], F.array_join(F.transform(F.slice(pieces, 2, F.size(pieces)), replaced), ""))).otherwise(text)
+    for name, character in (("lt", "<"), ("gt", ">"), ("quot", '"'), ("apos", "'"), ("amp", "&")):
+        out = F.replace(out, F.lit(f"&{name};"), F.lit(character))
+    return out
+
+
+def _without_dots(path: Column) -> Column:
+    """A path with its . and .. steps taken."""
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    taken = F.aggregate(F.slice(steps, 2, F.size(steps)), F.slice(steps, 1, 1), lambda done, step: (
+        F.when(step == ".", done)
+        .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(step)))))
+    return F.when(path.contains("/."), F.array_join(taken, "/")).otherwise(path)
+
+
 def page_aliases(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Pairs (from_url, to_url) that the pages state: canonical links and immediate forwards."""
+    """Pairs (from_url, to_url) that the pages state: canonical links and immediate forwards.
+
+    Relative links are resolved against the page's URL.
+    """
     html, url = F.col(html_col), F.col(url_col)
     target = F.explode(F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1)))
-    links = (pages.where(html.contains("canonical") | html.contains("refresh") | html.contains("REFRESH") | html.contains("Refresh"))
-             .select(url.alias("from_url"), target.alias("link")).where("link != ''"))
-    root = F.regexp_extract("from_url", r"(?s)^(.*?://[^/?#]*)", 1)
-    absolute = (F.when(F.col("link").contains("://"), F.col("link"))
-                .when(F.col("link").startswith("//"), F.concat(F.lit("http:"), "link"))
-                .when(F.col("link").startswith("/"), F.concat(root, "link")))
-    return links.select("from_url", absolute.alias("to_url")).where("to_url is not null")
+    small = F.lower(html)
+    links = (pages.where(small.contains("canonical") | small.contains("refresh"))
+             .select(url.alias("from_url"), target.alias("link")).where("link != ''")
+             .select("from_url", _characters(F.col("link")).alias("link")))
+    link, root, path = F.col("link"), F.regexp_extract("from_url", r"(?s)^(.*?://[^/?#]*)", 1), url_path(F.col("from_url"))
+    folder = F.concat(F.regexp_extract(path, r"(?s)^(.*)/", 1), F.lit("/"))
+    absolute = (F.when(link.rlike("^[a-zA-Z][a-zA-Z0-9+.-]*:"), F.when(link.contains("://"), link))
+                .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+                .when(root == "", F.lit(None))
+                .when(link.startswith("/"), F.concat(root, link))
+                .when(link.startswith("?"), F.concat(root, path, link))
+                .when(~link.startswith("#"), F.concat(root, folder, link)))
+    found = links.select("from_url", absolute.alias("to_url")).where("to_url is not null")
+    to = F.col("to_url")
+    return found.select("from_url", F.concat(
+        F.regexp_extract(to, r"(?s)^(.*?://[^/?#]*)", 1), _without_dots(url_path(to)),
+        F.regexp_extract(to, r"(?s)^[^?#]*(.*)$", 1)).alias("to_url"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], aliases: DataFrame, url_col: str = "url") -> DataFrame:
