@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracksight.llm import (
-    bpe, html_extract, language_id, mixing, quality, repeats, simhash, toxicity, url_filter, vector_search,
+    bpe, html_extract, language_id, mixing, quality, repeats, simhash, toxicity, url_filter, vector_groups,
+    vector_search,
 )
 from tracksight.sources.parquet import read_table
 
@@ -45,6 +46,11 @@ def vector_search_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vector_search.nearest_neighbours(vectors.where(F.col("vec_id") % 50 == 0), vectors)
 
 
+def vector_groups_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector."""
+    return vector_groups.near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
 def toxicity_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score of every document; a fifth of the documents is held out from learning."""
     documents = read_table(spark, sf_dir, "documents")
