@@ -42,6 +42,7 @@ LEAST_PIVOTS = 64
 PIVOT_NUMBERS = 1 << 22
 BLOCK_NUMBERS = 1 << 19
 _PAIRS = 1 << 18
+_BROADCAST_LISTS = 1 << 20
 _MARGIN = 1e-9
 
 
@@ -171,8 +172,8 @@ def _links(piece: pa.Table, link: float) -> pa.Table:
     return pa.table({"id": ids[linked], "links": found[linked], "root": ids[group[linked]]})
 
 
-def _pieces(described: DataFrame, block_rows: int) -> DataFrame:
-    """Every list entry, once for each pair of blocks it belongs to."""
+def _pieces(described: DataFrame, block_rows: int, lists: int) -> DataFrame:
+    """Every list entry, once for each pair of blocks it belongs to; there are at most ``lists`` lists."""
     columns = ("id", "weight", "vector", "pivots", "dim")
     listed = F.slice(F.sort_array("pivots"), 1, NEAREST_PIVOTS - SHARED_PIVOTS + 1)
     places = F.when(F.col("ball") < 0, F.transform(listed, lambda p: F.struct(
@@ -183,6 +184,8 @@ def _pieces(described: DataFrame, block_rows: int) -> DataFrame:
     key = ["dim", "in_ball", "pivot"]
     blocks = lambda second: F.ceil(F.count(F.when(F.col("second") == second, 1)) / block_rows).cast("int")
     sizes = entries.groupBy(*key).agg(blocks(0).alias("first_blocks"), blocks(1).alias("second_blocks"))
+    if lists <= _BROADCAST_LISTS:
+        sizes = F.broadcast(sizes)
     # A list is compared with itself; a ball only with its visitors.
     others = F.when(~F.col("in_ball") | (F.col("second") == 1), F.col("first_blocks")).otherwise(F.col("second_blocks"))
     own = F.when(F.col("second") == 1, F.col("second_blocks")).otherwise(F.col("first_blocks"))
@@ -223,7 +226,7 @@ def near_duplicate_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: st
     copies = rows.where("usable").select("id", "vector", *print_).groupBy("h1", "h2").agg(
         F.min(F.struct("id", "vector")).alias("first"), F.count("*").alias("weight"))
     distinct = written_once(copies.select("h1", "h2", "first.*", "weight", F.size("first.vector").alias("dim")))
-    size = distinct.agg(F.count("*").alias("rows"), F.max("dim").alias("dim")).first()
+    size = distinct.agg(F.count("*").alias("rows"), F.max("dim").alias("dim"), F.count_distinct("dim").alias("dims")).first()
     width = size["dim"] or 1
     wanted = 1 << max(math.ceil(math.log2(2 * math.sqrt(size["rows"] + 1))), 0)
     count = max(min(max(wanted, LEAST_PIVOTS), PIVOT_NUMBERS // width), 1)
@@ -233,7 +236,7 @@ def near_duplicate_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: st
                            T.StructField("ball", T.IntegerType()), T.StructField("near", places)])
     described = written_once(distinct.mapInArrow(lambda b: _describe(b, pivots, min_cosine), schema))
 
-    pieces = _pieces(described, max(BLOCK_NUMBERS // width, 1))
+    pieces = _pieces(described, max(BLOCK_NUMBERS // width, 1), 2 * size["dims"] * max(count, LEAST_PIVOTS))
     key = ("dim", "in_ball", "pivot", "i", "j")
     links = written_once(spread_groups(pieces, *key).groupBy(*key).applyInArrow(
         lambda piece: _links(piece, min_cosine), "id long, links long, root long"))
