@@ -242,12 +242,15 @@ def near_duplicate_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: st
         lambda piece: _links(piece, min_cosine), "id long, links long, root long"))
     balls = described.where("ball >= 0").groupBy("dim", "ball").agg(F.min("id").alias("leader"), F.sum("weight").alias("members"))
     found = links.groupBy("id").agg(F.sum("links").alias("links"))
-    placed = described.select("h1", "h2", "id", "weight", "dim", "ball").join(balls, ["dim", "ball"], "left")
-    edges = links.select(F.col("id").alias("a"), F.col("root").alias("b")).union(
-        placed.where("leader IS NOT NULL").select("id", "leader"))
+    placed = written_once(described.select("h1", "h2", "id", "weight", "dim", "ball").join(balls, ["dim", "ball"], "left")
+                          .withColumn("node", F.coalesce("leader", "id")))
+    # A ball hangs together anyway, so only its leader enters the search for components.
+    node = placed.select("id", "node")
+    edges = (links.join(node.withColumnRenamed("node", "a"), "id")
+             .join(node.select(F.col("id").alias("root"), F.col("node").alias("b")), "root").select("a", "b"))
     components = connected_components(edges)
-    result = (placed.join(found, "id", "left").join(components, placed["id"] == components["node"], "left")
-              .select("h1", "h2", F.coalesce("component", "id").alias("component_id"),
+    result = (placed.join(found, "id", "left").join(components, "node", "left")
+              .select("h1", "h2", F.coalesce("component", "node").alias("component_id"),
                       (F.coalesce("links", F.lit(0)) + F.coalesce("members", "weight") - 1).alias("n_links")))
     linked = rows.where("usable").select("id", *print_).join(result, ["h1", "h2"]).select("id", "n_links", "component_id")
     alone = rows.where("NOT usable").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
