@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,8 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
     out = frame.copy()
     for c in out.columns:
         s = out[c]
+        if len(s) and type(s.iloc[0]) is dt.date:
+            s = pd.to_datetime(s)
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)

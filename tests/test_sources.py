@@ -13,6 +13,7 @@ from tracksight.operators.panel import PANEL_COLUMNS
 from tracksight.session import fresh_workspace
 from tracksight.sources.archives import ingest_request_archives, quarantined_archive_lines
 from tracksight.sources.exports import ingest_snapshot_exports, quarantined_export_lines
+from tracksight.sources.inferred_csv import scan_csv_inferred
 from tracksight.sources.request_csv import read_request_csv
 from tests.conftest import data_dir
 
@@ -136,3 +137,33 @@ def test_csv_columns_bind_by_each_files_header(spark, tmp_path):
         (tmp_path / name).write_text(text)
     got = sorted(tuple(r) for r in read_request_csv(spark, str(tmp_path)).collect())
     assert got == [(100, "u1", "/a"), (101, None, " /b "), (102, "u2", "/c"), (103, None, " /d/")]
+
+
+# Made-up exports: other column order, quotes with line breaks, short and empty lines.
+EXPORT_A = b"\xef\xbb\xbfID,Count,Share,Note,Gone\n1,3,3,\"a,\nb\",NA\n2,NA,4.50,x\n,,,,\nN/A,nan,,null,\n"
+EXPORT_B = b"Note,ID,Wide\r\n2024-01-31,-7,99999999999999999999\r\n"
+
+
+def files_df(spark, *contents):
+    return spark.createDataFrame([(f"f{i}.csv", bytearray(c)) for i, c in enumerate(contents)], "file_path string, content binary")
+
+
+@pytest.mark.parametrize("contents", [(EXPORT_A, EXPORT_B, b""), (EXPORT_B, EXPORT_A)])
+def test_inferred_types_and_table(spark, contents):
+    table, report = scan_csv_inferred(files_df(spark, *contents), fresh_workspace(spark, "test_inferred"))
+    assert sorted(map(tuple, report.collect())) == [
+        ("Count", "bigint", 1, 2), ("Gone", "double", 0, 3), ("ID", "bigint", 3, 0), ("Note", "string", 3, 0),
+        ("Share", "double", 2, 1), ("Wide", "double", 1, 2)]
+    rows = {r.ID: r for r in table.collect()}
+    assert rows[1].Note == "a,\nb" and rows[1].Share == 3.0 and rows[2].Gone is None and rows[-7].Wide == 1e20
+    assert dict(table.dtypes)["Count"] == "bigint"
+
+
+def test_line_with_too_many_fields_fails(spark):
+    with pytest.raises(Exception, match="f0.csv: data line 1 has 3 fields"):
+        scan_csv_inferred(files_df(spark, b"a,b\n1,2,3\n"), fresh_workspace(spark, "test_inferred"))
+
+
+def test_no_files(spark):
+    table, report = scan_csv_inferred(files_df(spark, b""), fresh_workspace(spark, "test_inferred"))
+    assert table.count() == 0 and report.count() == 0

@@ -23,6 +23,7 @@ JOBS = {
     "user_mean_rate": traffic.user_mean_rate_job,
     "rate_histogram": traffic.rate_histogram_job,
     "traffic_exploration": traffic.traffic_exploration_job,
+    "find_traffic_drops": traffic.find_traffic_drops_job,
 }
 
 
@@ -48,3 +49,21 @@ def test_approximate_distinct_users_stay_within_bound(spark, tables):
     off = both.where(F.abs(F.col("approx_users") - F.col("user_id_nunique"))
                      > 0.05 * F.col("user_id_nunique"))
     assert off.count() == 0
+
+
+def test_rolled_up_users_stay_within_bound_at_every_width(spark, tables):
+    folder, duck = tables
+    exact = {}
+    for width in (10, 30, 60, 180, 300):
+        first = "(SELECT min(CAST(floor(ts) AS BIGINT)) FROM api_requests)"
+        rows = duck.execute(f"""
+            WITH t AS (SELECT route, user_id, CAST(floor(ts) AS BIGINT) AS t, {first} AS t0 FROM api_requests),
+            b AS (SELECT route, user_id, t0 + (t - t0) // {width} * {width} + {-(-width // 2)} AS bucket FROM t)
+            SELECT route, bucket, count(*), count(DISTINCT user_id) FROM b WHERE route IS NOT NULL GROUP BY ALL
+            UNION ALL SELECT NULL, bucket, count(*), count(DISTINCT user_id) FROM b GROUP BY ALL""").fetchall()
+        exact |= {(route, width, at): (requests, users) for route, at, requests, users in rows}
+    found = {tuple(r[:3]): tuple(r[3:]) for r in traffic.distinct_user_rollup_job(spark, folder).collect()}
+    assert found.keys() == exact.keys()
+    for key, (requests, users) in exact.items():
+        assert found[key][0] == requests
+        assert found[key][1] == users if users < 2 else abs(found[key][1] - users) <= 0.05 * users

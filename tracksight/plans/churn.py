@@ -15,6 +15,7 @@ folder and settings, and train it when there is none.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tracksight.operators import panel as P
 from tracksight.operators.boosting import BoostedModel, BoostingParams, fit_boosted
 from tracksight.operators.evaluation import (
-    auc_of_scores, best_f1_threshold, metric_columns, roc_curve,
+    auc_of_scores, best_f1_threshold, metric_columns, precision_recall_curve, roc_curve,
 )
 from tracksight.operators.splitting import TEST, TRAIN, VALIDATION, chronological_split, tag_rows
 from tracksight.operators.tree_shap import TreeExplainer, explain_long, gain_importance, saved_tree_nodes
@@ -92,6 +93,19 @@ class ChurnRun:
     path: str
 
 
+def fit_and_tune(spark: SparkSession, train: DataFrame, test: DataFrame, features: Sequence[str], path: str,
+                 positive_weight: float | None, params: BoostingParams) -> BoostedModel:
+    """Fit on ``train``, stop early and pick the threshold on ``test``, and save the model under ``path``."""
+    weight = (F.when(F.col(P.TARGET) == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0))
+              if positive_weight else F.lit(1.0))
+    model = fit_boosted(spark, train.withColumn("__weight", weight), test, features, P.TARGET, path, "__weight", params)
+    tune = model.probability(test).select(F.col("churn_probability").alias("score"),
+                                          F.col(P.TARGET).alias("label"))
+    model.threshold = float(best_f1_threshold(tune).first()["threshold"])
+    model.save_metadata(spark)
+    return model
+
+
 def train_churn(spark: SparkSession, data_dir: str, lags_only: bool = False,
                 positive_weight: float | None = FULL_WEIGHT,
                 params: BoostingParams = BoostingParams()) -> ChurnRun:
@@ -101,15 +115,8 @@ def train_churn(spark: SparkSession, data_dir: str, lags_only: bool = False,
     features = ds.lag_features if lags_only else ds.all_features
     _check_features(features)
     df = ds.df
-    weight = (F.when(F.col(P.TARGET) == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0))
-              if positive_weight else F.lit(1.0))
-    train = df.where(F.col("split") == TRAIN).withColumn("__weight", weight)
-    test = df.where(F.col("split") == TEST)
-    model = fit_boosted(spark, train, test, features, P.TARGET, path, "__weight", params)
-    tune = model.probability(test).select(F.col("churn_probability").alias("score"),
-                                          F.col(P.TARGET).alias("label"))
-    model.threshold = float(best_f1_threshold(tune).first()["threshold"])
-    model.save_metadata(spark)
+    model = fit_and_tune(spark, df.where(F.col("split") == TRAIN), df.where(F.col("split") == TEST),
+                         features, path, positive_weight, params)
     scored = _score(model, df)
     scored.write.mode("overwrite").parquet(f"{path}/scored")
     return ChurnRun(model, spark.read.parquet(f"{path}/scored"), ds, path)
@@ -255,3 +262,12 @@ def score_active_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run.path}/active_scores"
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def churn_threshold_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, precision, recall and F1 on the test dates at every threshold the model could use."""
+    test = load_or_train(spark, data_dir).scored.where(F.col("split") == TEST)
+    curve = precision_recall_curve(test, "churn_probability", P.TARGET)
+    positives = test.select(F.count_if(F.col(P.TARGET) == 1)).scalar()
+    return curve.select("threshold", "tp", "fp", "precision", "recall",
+                        (2 * F.col("tp") / (F.col("tp") + F.col("fp") + positives)).alias("f1"))

@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tracksight.operators import panel as P
+from tracksight.operators.cohorts import cohort_retention
+from tracksight.operators.panel_quality import quality_report, repair_panel
 from tracksight.operators.profiling import (
     categorical_profile, column_nonzero_means, column_totals, rate_per_group, rows_per_value,
     top_value_shares, top_values,
 )
 from tracksight.operators.splitting import chronological_split, nearest_share_split
-from tracksight.session import workspace
+from tracksight.session import fresh_workspace, workspace
 from tracksight.sources.parquet import read_table
 
 SNAPSHOTS = "account_snapshots"
@@ -164,3 +166,20 @@ def nearest_share_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date: rows, cumulative share and split, cut at the nearest shares."""
     return nearest_share_split(labelled_panel(spark, data_dir), P.SNAPSHOT) \
         .select(P.SNAPSHOT, "rows", "cumulative_share", "split")
+
+
+def panel_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values, dates yet to come and outliers of every panel column."""
+    return quality_report(loaded_panel(spark, data_dir))
+
+
+def repair_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repaired panel with the number of changed cells, written as a table and read back."""
+    path = fresh_workspace(spark, "repaired_panel")
+    repair_panel(loaded_panel(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each starting cohort that still holds at least 25 in equity, by month."""
+    return cohort_retention(loaded_panel(spark, data_dir))

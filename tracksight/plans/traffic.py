@@ -24,7 +24,9 @@ from tracksight.operators.parallel import spread_groups
 from tracksight.operators.profiling import (
     band_columns, control_bands, equal_width_histogram, route_bucket_counts, user_mean_rate,
 )
-from tracksight.session import workspace
+from tracksight.operators.traffic_drops import find_traffic_drops
+from tracksight.operators.user_rollup import distinct_user_rollup, user_partials
+from tracksight.session import fresh_workspace, workspace
 from tracksight.sources.parquet import read_table
 
 REQUESTS = "api_requests"
@@ -246,3 +248,15 @@ def traffic_exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
     return traffic_exploration(requests_table(spark, data_dir),
                                workspace(spark, "traffic_exploration", tag))
+
+
+def find_traffic_drops_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a route gets far fewer requests than usual at that time of day."""
+    return find_traffic_drops(requests_table(spark, data_dir))
+
+
+def distinct_user_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and approximate distinct users at five widths, from a stored table of ten-second results."""
+    path = fresh_workspace(spark, "distinct_user_rollup")
+    user_partials(requests_table(spark, data_dir)).write.parquet(path)
+    return distinct_user_rollup(spark.read.parquet(path))
