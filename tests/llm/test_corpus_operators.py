@@ -183,3 +183,12 @@ def test_aliases_of_every_spelling(spark):
     assert dict(url_filter.page_aliases(df).collect()) == {f"{start}{i}": to for i, (_, to) in enumerate(cases) if to}
     bare = spark.createDataFrame([("http://a.org", link.format("n"))], "url string, html string")
     assert url_filter.page_aliases(bare).first()["to_url"] == "http://a.org/n"
+
+
+def test_a_blocked_alias_leaves_pages_without_a_host_alone(spark):
+    rules = [url_filter.Rule("bad.example", "/", "block")]
+    link = '<link rel="canonical" href="http://bad.example/x">'
+    pages = spark.createDataFrame([(1, None, link), (2, "no scheme", link), (3, None, ""), (4, "http://ok.example/", link),
+                                   (5, "://", link)], "page_id int, url string, html string")
+    got = url_filter.judge_urls(pages, rules, url_filter.page_aliases(pages)).select("page_id", "verdict").collect()
+    assert dict(got) == {1: "allow", 2: "allow", 3: "allow", 4: "block", 5: "allow"}

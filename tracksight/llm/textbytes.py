@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -20,6 +21,7 @@ from tracksight.session import ship_library
 
 PIECE_BYTES = 1 << 20
 BATCH_ROWS = 500
+LONG_SPAN = 512
 _BASE = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_BASE, -1, 2**64)
 _BYTE_CODES = np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93) ^ np.uint64(0x2545F4914F6CDD1D)
@@ -114,10 +116,12 @@ def code_points(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SpanHasher:
-    """64-bit hashes of any byte spans of one piece, each in constant time.
+    """64-bit hashes of any byte spans of one piece; equal spans hash equally wherever they start.
 
-    A polynomial prefix sum modulo 2**64 over scrambled byte values; equal
-    spans hash equally wherever they start.
+    Up to 512 bytes a hash takes constant time, from a polynomial prefix sum
+    modulo 2**64 over scrambled byte values.  From about a thousand bytes on,
+    such sums agree for some texts of regular patterns, so longer spans are
+    hashed from their bytes.
     """
 
     _power = _inverse = np.ones(1, np.uint64)
@@ -130,12 +134,15 @@ class SpanHasher:
                 table = np.full(size, base, np.uint64)
                 table[0] = 1
                 setattr(SpanHasher, name, np.multiply.accumulate(table))
+        self.data = data
         self.sums = np.zeros(n, np.uint64)
         np.cumsum(_BYTE_CODES[data] * self._power[: n - 1], out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        h = (self.sums[ends] - self.sums[starts]) * self._inverse[starts]
-        return mix(h)
+        h = mix((self.sums[ends] - self.sums[starts]) * self._inverse[starts])
+        for k in np.flatnonzero(ends - starts > LONG_SPAN):
+            h[k] = xxhash.xxh3_64_intdigest(self.data[starts[k]: ends[k]])
+        return h
 
 
 def mix(h: np.ndarray) -> np.ndarray:

@@ -65,12 +65,16 @@ class NgramClassifier:
 
 
 def fit(texts: pa.Array, labels: np.ndarray, steps: int = 200, penalty: float = 1e-3) -> NgramClassifier:
-    """Fit on texts and their 0/1 labels; with one class only, every text scores that class's share."""
+    """Fit on texts and their 0/1 labels.
+
+    With one class only, every text scores that class's share.  Without any
+    text every score is 0.25, as nothing speaks for toxic.
+    """
     data, offsets = utf8(texts)
     y = np.asarray(labels, np.float64)
     n, size = len(y), 1 << BUCKET_BITS
-    share = (y.sum() + 1) / (n + 2)
-    if y.min(initial=1) == y.max(initial=0):
+    share = (y.sum() + 1) / (n + 2) if n else 0.25
+    if not n or y.min(initial=1) == y.max(initial=0):
         return NgramClassifier(np.zeros(size), float(np.log(share / (1 - share))))
     counts = np.zeros((2, size))
     everything = np.ones(size, bool)
@@ -124,7 +128,8 @@ def fit_on_documents(documents: DataFrame, labels: DataFrame, per_label: int = 1
 def score_toxicity(df: DataFrame, model: NgramClassifier, text_col: str = "text") -> DataFrame:
     """Add score (0 to 1, higher is more likely toxic) for each whole text, without a shuffle.
 
-    Null and empty texts score by the bias alone.
+    Null and empty texts score by the bias alone.  Repeated rows score alike,
+    an empty table gives an empty result, and a column named score gives way.
     """
     return append_columns(df, text_col, [T.StructField("score", T.DoubleType())],
                           lambda: lambda data, offsets: [model.scores(data, offsets)])

@@ -119,10 +119,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], aliases: DataFrame, url_
 
     ``aliases`` has from_url and to_url: redirects, canonical links or both.
     A null URL, or one without ://, has an empty host and path, fits no rule
-    and is allowed.  Existing columns of the four names give way.  Rules are
+    and is allowed, whatever links to it.  Existing columns of the four names give way.  Rules are
     an argument of the query plan, so this suits lists of up to some hundred.
     """
-    edges = aliases.where("from_url is not null and to_url is not null").select(
+    # An address without a host names no page, so it connects none.
+    hosted = (url_host(F.col("from_url")) != "") & (url_host(F.col("to_url")) != "")
+    edges = aliases.where(hosted).select(
         _address(F.col("from_url")).alias("a"), _address(F.col("to_url")).alias("b"))
     groups = connected_components(edges)
     host = F.regexp_extract("node", r"(?s)^([^/?#]*)", 1)
