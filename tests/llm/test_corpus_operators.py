@@ -192,3 +192,26 @@ def test_a_blocked_alias_leaves_pages_without_a_host_alone(spark):
                                    (5, "://", link)], "page_id int, url string, html string")
     got = url_filter.judge_urls(pages, rules, url_filter.page_aliases(pages)).select("page_id", "verdict").collect()
     assert dict(got) == {1: "allow", 2: "allow", 3: "allow", 4: "block", 5: "allow"}
+
+
+def test_pipeline_keeps_texts_columns_and_names_languages(spark, tmp_path):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    rng = random.Random(8)
+    speak = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(60))
+    tongues = {"aa": ["ba", "ko", "ti"], "bb": ["schu", "ng", "\u00f6"]}
+    rows = [(i, speak(tongues[lang]), lang if i % 10 else None, "s", 7, 5, "x", 9.0) for i, lang in enumerate(["aa", "bb"] * 30)]
+    rows += [(90, rows[0][1], "aa", "s", 7, 5, "x", 9.0), (91, "12 34", "aa", "s", 7, 5, "x", 9.0), (92, None, None, None, 7, 5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_spans int, mix_slot int, lang_pred string, score double")
+    folder = tmp_path / "data"
+    docs.write.parquet(str(folder / "documents.parquet"))
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(folder)).checkpoint()
+        assert kept.columns == docs.columns
+    got = {r["doc_id"]: r for r in kept.collect()}
+    assert sorted(got) == list(range(60))
+    assert all(r["lang"] == "ab"[i % 2] * 2 and r["text"] == rows[i][1] for i, r in got.items())
+    assert all((r["n_spans"], r["mix_slot"], r["lang_pred"], r["score"]) == (7, 5, "x", 9.0) for r in got.values())
+    tokens = corpus_pipeline.run(spark, str(folder)).collect()
+    assert sorted(r["doc_id"] for r in tokens) == list(range(60)) and all(r["token_ids"] for r in tokens)

@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracksight.llm.textbytes import with_own_columns
+
 BLOCK_CHARS = 1_000_000
 _SEED = 20_011
 
@@ -113,7 +115,10 @@ def in_mix_order(df: DataFrame, weights: dict | None = None, id_col: str = "doc_
     mix_slot, which ``keep_slot`` adds.  Within a slot, rows follow a hash of
     their id.
     """
-    mixed = schedule(df, weights, id_col, source_col, text_col)
-    order = ["mix_slot", F.xxhash64(F.col(id_col)), F.col(id_col)]
-    return mixed.orderBy(*order).select(*[f"`{c}`" for c in df.columns if c != "mix_slot" or not keep_slot],
-                                         *["mix_slot"] * keep_slot)
+    def step(rows: DataFrame) -> DataFrame:
+        mixed = schedule(rows, weights, id_col, source_col, text_col)
+        return mixed.orderBy("mix_slot", F.xxhash64(F.col(id_col)), F.col(id_col))
+
+    if keep_slot:
+        return step(df).drop("mix_block")
+    return with_own_columns(df, ("mix_block", "mix_slot"), step)

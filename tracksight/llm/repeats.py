@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracksight.llm.suffix_merge import repeated_starts
-from tracksight.llm.textbytes import SpanHasher, mix, pieces, prepare_workers, ragged_index, utf8
+from tracksight.llm.textbytes import SpanHasher, mix, pieces, prepare_workers, ragged_index, utf8, with_own_columns
 
 LENGTH = 200
 SPREAD = 150
@@ -235,14 +235,16 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     A character of which only some bytes were repeated goes as a whole.  Null
     texts stay null.
     """
-    names = df.columns
-    cut = cut_repeats(df, id_col, text_col)
-    at, kept = cut.columns.index(text_col), cut.columns.index("kept_bytes")
+    def step(rows: DataFrame) -> DataFrame:
+        cut = cut_repeats(rows, id_col, text_col)
+        at, kept = cut.columns.index(text_col), cut.columns.index("kept_bytes")
 
-    def run(batches):
-        for batch in batches:
-            texts = [None if text is None else left.decode(errors="ignore")
-                     for text, left in zip(batch.column(at).to_pylist(), batch.column(kept).to_pylist())]
-            yield batch.set_column(at, text_col, pa.array(texts, pa.string()))
+        def run(batches):
+            for batch in batches:
+                texts = [None if text is None else left.decode(errors="ignore")
+                         for text, left in zip(batch.column(at).to_pylist(), batch.column(kept).to_pylist())]
+                yield batch.set_column(at, text_col, pa.array(texts, pa.string()))
+
+        return cut.mapInArrow(run, cut.schema)
 
-    return cut.mapInArrow(run, cut.schema).select(*[f"`{c}`" for c in names])
+    return with_own_columns(df, ("kept_bytes", "n_bytes", "n_removed", "n_spans"), step)

@@ -98,6 +98,13 @@ def append_columns(df: DataFrame, text_col: str, fields: list[T.StructField],
     return df.mapInArrow(run, T.StructType([*kept, *fields]))
 
 
+def with_own_columns(df: DataFrame, added: Iterable[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``df`` after a step whose working columns, ``added``, may have names that ``df`` uses too."""
+    aside = {c: f"_own_{c}" for c in df.columns if c.lower() in set(added)}
+    done = step(df.withColumnsRenamed(aside))
+    return done.select(*[done[f"`{aside.get(c, c)}`"].alias(c) for c in df.columns])
+
+
 def code_points(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Code points of UTF-8 bytes, and the byte position each one starts at."""
     if not len(data) or data.max() < 0x80:
