@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracksight.llm import bpe, jobs, language_id, mixing, repeats, simhash
+from tracksight.llm.textbytes import with_own_columns
 from tracksight.session import fresh_workspace
 from tracksight.sources.parquet import read_table
 
@@ -18,11 +19,17 @@ SHINGLE_WORDS = 3
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null, empty or letterless texts."""
+    """Drop documents without a language, and name the language of those that state none.
+
+    Null, empty and letterless texts have no language.
+    """
     model = language_id.fit_on_documents(docs)
-    judged = language_id.identify_language(docs.withColumnRenamed("score", "_score"), model)
-    kept = judged.where(F.col("lang_pred") != language_id.UNDETERMINED).drop("lang_pred", "score")
-    return kept.withColumnRenamed("_score", "score").select(*[f"`{c}`" for c in docs.columns if c != "lang_pred"])
+
+    def step(rows: DataFrame) -> DataFrame:
+        judged = language_id.identify_language(rows, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
+        return judged.withColumn("lang", F.coalesce("lang", "lang_pred"))
+
+    return with_own_columns(docs, ("lang_pred", "score"), step)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
