@@ -9,6 +9,9 @@ import pytest
 from tracksight.operators.dedup import dedup_requests
 from tracksight.session import fresh_workspace
 from tracksight.streaming.dedup import dedup_batch, read_dedup_output, start_dedup_stream
+from tracksight.operators.isolation_forest import IsolationForest
+from tracksight.plans.detection import detect
+from tracksight.streaming.series_scoring import read_series_scores, start_series_scoring
 from tracksight.streaming.minute_counts import count_batch, read_minute_counts, start_minute_counts
 
 SCHEMA = ("request_id string, ts double, user_id string, route string, method string, "
@@ -117,3 +120,25 @@ def test_minute_counts_do_not_depend_on_batches(spark, cuts):
         count_batch(spark, spark.createDataFrame(log[start:end], SCHEMA), i, root)
     got = read_minute_counts(spark, root).select(F.unix_seconds("window_start") / 86_400, "requests", "distinct_users")
     assert sorted(map(tuple, got.collect())) == [(8, 1, 1), (10, 1, 1), (14, 1, 1)]
+
+
+def test_scores_follow_closed_buckets_over_a_restart(spark):
+    root = fresh_workspace(spark, "test_stream_scores")
+    # Made-up traffic of two users in 600-second buckets, some of them without requests.
+    log = [(f"{user}-{b}-{n}", 1_000_000.0 + 600 * b + 7 * n, user, "/a", "GET", 200, 1, T0)
+           for b in range(40) for user in ("u", "v") if (b + len(user)) % 7 for n in range(1 + b * 5 % 4)]
+    requests = spark.createDataFrame(log, SCHEMA)
+    found = detect(spark, requests, ("user_id", "route"), IsolationForest(n_trees=8, contamination=0.1), True, f"{root}/batch")
+    parts = [log[:60], log[60:90], log[90:]]
+    land(spark, f"{root}/in", parts[:2])
+    run = lambda: start_series_scoring(spark, f"{root}/in/slice=*", f"{root}/out", f"{root}/ckpt", requests.schema, found.model, 1800.0)
+    run()
+    early = read_series_scores(spark, f"{root}/out").count()
+    spark.createDataFrame(parts[2], SCHEMA).coalesce(1).write.parquet(f"{root}/in/slice=0002")
+    run()
+    line = max(r[1] for r in log) - 1800
+    want = found.flagged.where(F.col("interval_window_600_sec") + 300 <= line).select(
+        "user_id", "route", "interval_window_600_sec", F.round("global_anomaly_score", 12), "global_anomaly_flag")
+    got = read_series_scores(spark, f"{root}/out").withColumn("anomaly_score", F.round("anomaly_score", 12))
+    assert 0 < early < got.count()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
