@@ -18,7 +18,7 @@ from tracksight.operators.profiling import (
     top_value_shares, top_values,
 )
 from tracksight.operators.splitting import chronological_split, nearest_share_split
-from tracksight.session import fresh_workspace, workspace
+from tracksight.session import fresh_workspace
 from tracksight.sources.parquet import read_table
 
 SNAPSHOTS = "account_snapshots"
@@ -69,7 +69,7 @@ def prepare_panel(spark: SparkSession, data_dir: str, out_path: str | None = Non
     follow start from stored rows instead of recomputing the windows, and a
     lost executor only costs the tasks of the current stage.
     """
-    path = out_path or workspace(spark, "labelled_panel", _tag(data_dir))
+    path = out_path or fresh_workspace(spark, "labelled_panel")
     labelled_panel(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -79,11 +79,6 @@ def prepare_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_panel(spark, data_dir)
 
 
-def _tag(data_dir: str) -> str:
-    import hashlib
-    return hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-
-
 def account_history_job(spark: SparkSession, data_dir: str,
                         account_id: str | None = None) -> DataFrame:
     """One account's history with next-month equity and label.

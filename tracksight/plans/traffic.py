@@ -26,7 +26,7 @@ from tracksight.operators.profiling import (
 )
 from tracksight.operators.traffic_drops import find_traffic_drops
 from tracksight.operators.user_rollup import distinct_user_rollup, user_partials
-from tracksight.session import fresh_workspace, workspace
+from tracksight.session import fresh_workspace
 from tracksight.sources.parquet import read_table
 
 REQUESTS = "api_requests"
@@ -244,10 +244,7 @@ def traffic_exploration(requests: DataFrame, out_dir: str | None = None) -> Data
 
 def traffic_exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration report; side tables go to the session workspace."""
-    import hashlib
-    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    return traffic_exploration(requests_table(spark, data_dir),
-                               workspace(spark, "traffic_exploration", tag))
+    return traffic_exploration(requests_table(spark, data_dir), fresh_workspace(spark, "traffic_exploration"))
 
 
 def find_traffic_drops_job(spark: SparkSession, data_dir: str) -> DataFrame:
