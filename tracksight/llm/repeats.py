@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracksight.llm.suffix_merge import repeated_starts
-from tracksight.llm.textbytes import SpanHasher, mix, pieces, prepare_workers, ragged_index, utf8, with_own_columns
+from tracksight.llm.textbytes import SpanHasher, mix, pieces, prepare_workers, ragged_index, utf8, with_own_columns, written
 
 LENGTH = 200
 SPREAD = 150
@@ -163,11 +163,13 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """
     prepare_workers(texts.sparkSession)
     anchors = _anchor_rows(texts)
-    shared = anchors.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
-    candidates = anchors.join(shared, "passage").checkpoint()
+    # Written first, as Spark splits a common passage only in joins of plain tables.
+    shared = written(anchors.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage"),
+                     "shared_passages")
+    candidates = written(anchors.join(shared, "passage"), "shared_anchors")
     place = F.struct("key", "anchor", "most", "least")
-    distinct = candidates.groupBy("passage", "around").agg(F.count("*").alias("n"), F.min(place).alias("place"))
-    distinct = distinct.checkpoint()
+    distinct = written(candidates.groupBy("passage", "around").agg(F.count("*").alias("n"), F.min(place).alias("place")),
+                       "distinct_anchors")
     copied = distinct.where("n > 1").select("passage", "around")
     inner = candidates.join(copied, ["passage", "around"]).select(
         "key", (F.col("anchor") - F.col("most")).alias("start"), (F.col("anchor") - F.col("least") + LENGTH).alias("end"))
@@ -177,7 +179,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         "place.*", "passage", (F.col("kinds") > MERGED_ROWS).alias("spread"))
     asked = edges.groupBy("key").agg(F.collect_list(
         F.struct("anchor", "most", "least", "passage", "spread")).alias("anchors"))
-    around = _surroundings(texts.dropDuplicates(["key"]).join(asked, "key")).checkpoint()
+    around = written(_surroundings(texts.dropDuplicates(["key"]).join(asked, "key")), "anchor_surroundings")
     merged = _merge(around.where("windows is null"))
 
     single = around.where("windows is not null").select(

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tracksight.session import ship_library
+from tracksight.session import fresh_workspace, ship_library
 
 PIECE_BYTES = 1 << 20
 BATCH_ROWS = 500
@@ -42,6 +42,22 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(key, str(BATCH_ROWS))
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows as a table in the shared workspace, for results that later steps read again.
+
+    Spark keeps the shuffle files of a finished step until its driver happens
+    to collect garbage.  The table replaces them, so they go at once.
+    """
+    spark, key = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    path, before = fresh_workspace(spark, name), spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(key, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets (length rows + 1) of a string or binary column; null counts as empty."""
     if column.null_count:
