@@ -130,6 +130,19 @@ def test_mix_stays_within_one_block_of_its_weights(spark):
     assert mixing.in_mix_order(docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_its_weights_in_characters(spark):
+    block, weights = 2_000, {"a": 0.5, "b": 0.3, "c": 0.2}
+    rows = [(i, "x" * (i * i % 97 if i % 50 else 900), "aabac"[i % 5]) for i in range(6_000)]
+    out = mixing.schedule(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights, block_chars=block)
+    taken = out.groupBy("source", "mix_slot").agg(F.sum(F.length("text")).alias("n")).toPandas()
+    common = int(taken.groupby("source").mix_slot.max().min())  # until the first source runs out
+    assert out.count() == 6_000 and common > 80
+    for source, own in taken.groupby("source"):
+        text = np.bincount(own.mix_slot, own.n, int(taken.mix_slot.max()) + 1).cumsum()[:common]
+        off = np.abs(text - weights[source] * block * np.arange(1, common + 1)).max()
+        assert off < block + 900 + block / 4
+
+
 def test_token_ids_carry_the_mix(spark, tmp_path, monkeypatch):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")

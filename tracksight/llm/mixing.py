@@ -1,6 +1,6 @@
 """Mix sources to target weights in an order that keeps every prefix on target.
 
-Each source's documents are dealt into blocks of about equal size.  By
+Each source's documents are dealt into blocks of equal amounts of text.  By
 proportionate-fair scheduling, block number j of a source with weight w is
 released at slot floor((j - 1) / w) and due by slot ceil(j / w); in each slot
 the released block with the earliest deadline goes next.  At any point of the
@@ -19,13 +19,14 @@ from array import array
 from fractions import Fraction
 from math import lcm
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracksight.llm.textbytes import with_own_columns
+from tracksight.llm.textbytes import with_own_columns, written
 
 BLOCK_CHARS = 1_000_000
+CELLS = 16
+_PART = 4096
 _SEED = 20_011
 
 
@@ -84,26 +85,44 @@ def schedule(df: DataFrame, weights: dict | None = None, id_col: str = "doc_id",
 
     ``weights`` maps sources to their share; by default shares follow the
     square root of the sources' sizes.  A source without a weight of its own
-    gets the smallest given.  A document's block comes from a hash of its id,
-    so a source of any size is dealt without sorting or shuffling it.  A null
-    source is a source named ''.  Existing columns of the two names give way.
+    gets the smallest given.  A null source is a source named ''.  Existing
+    columns of the two names give way.
+
+    A hash of its id puts a document into one of the source's cells, several
+    for each block.  Running totals of the cells' text then say where blocks
+    end, so only sums per cell are shuffled, and a source's text never strays
+    from its blocks by more than a cell.  A text longer than a block takes the
+    place of several.
     """
     sizes = source_sizes(df, source_col, text_col)
     df = df.drop("mix_block", "mix_slot")
     if not sizes:
         return df.withColumns({"mix_block": F.lit(0).cast("long"), "mix_slot": F.lit(0).cast("long")})
     given = weights or tempered_weights(sizes)
-    slots = fair_slots({s: given.get(s, min(given.values())) for s in sizes},
-                       {s: max(1, round(n / block_chars)) for s, n in sizes.items()})
-    plan = df.sparkSession.createDataFrame(pa.table({
-        "_mix_source": pa.array(slots, pa.string()),
-        "_mix_slots": pa.array([memoryview(own) for own in slots.values()], pa.list_(pa.int64()))}))
-
-    turn = F.pmod(F.xxhash64(F.col(id_col), F.lit(_SEED)), F.size("_mix_slots").cast("long")).cast("int") + 1
-    return (df.join(F.broadcast(plan), _source(source_col) == F.col("_mix_source"), "left")
-            .withColumn("mix_block", turn.cast("long"))
-            .withColumn("mix_slot", F.element_at("_mix_slots", turn))
-            .drop("_mix_source", "_mix_slots"))
+    blocks = {s: max(1, -(-n // block_chars)) for s, n in sizes.items()}
+    slots = fair_slots({s: given.get(s, min(given.values())) for s in sizes}, blocks)
+    spark, cell = df.sparkSession, ["_mix_source", "_mix_cell"]
+    sources = spark.createDataFrame([(s, n * CELLS) for s, n in blocks.items()], "_mix_source string, _mix_cells long")
+    plan = spark.createDataFrame([(s, own.tolist()) for s, own in slots.items()], "_mix_source string, slots array<long>")
+
+    # One row per source, all of which the driver has just named.
+    dealt = (df.join(F.broadcast(sources), _source(source_col) == F.col("_mix_source"))
+             .withColumn("_mix_cell", F.pmod(F.xxhash64(F.col(id_col), F.lit(_SEED)), "_mix_cells")).drop("_mix_cells"))
+    cells = (dealt.groupBy(*cell).agg(F.sum(F.coalesce(F.length(text_col), F.lit(0))).alias("n"))
+             .withColumn("part", F.floor(F.col("_mix_cell") / _PART)))
+    parts = cells.groupBy("_mix_source", "part").agg(F.sum("n").alias("whole"))
+    earlier = Window.partitionBy("_mix_source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("_mix_source", "part", F.coalesce(F.sum("whole").over(earlier), F.lit(0)).alias("offset"))
+    inside = Window.partitionBy("_mix_source", "part").orderBy("_mix_cell").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("offset") + F.coalesce(F.sum("n").over(inside), F.lit(0))
+    # A cell without text at the end of a block still belongs to it.
+    block = F.least(F.floor(before / block_chars) + 1, F.ceil(F.greatest(before + F.col("n"), F.lit(1)) / block_chars))
+    placed = cells.join(parts, ["_mix_source", "part"]).select(*cell, block.alias("mix_block"))
+    slot = plan.select("_mix_source", F.posexplode("slots").alias("at", "mix_slot")).select(
+        "_mix_source", (F.col("at") + 1).cast("long").alias("mix_block"), "mix_slot")
+    # Written, so that Spark knows the size of the table when it chooses how to join the texts with it.
+    placed = written(placed.join(slot, ["_mix_source", "mix_block"]).select(*cell, "mix_block", "mix_slot"), "mix_cells")
+    return dealt.join(placed, cell).drop(*cell)
 
 
 def in_mix_order(df: DataFrame, weights: dict | None = None, id_col: str = "doc_id", source_col: str = "source",
