@@ -48,12 +48,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document with its slot in the source mix, sorted by slot.
+    """Token ids of every document with its slot in the source mix.
 
     Files come back in another order than they were written in, so the slots
     are worked out again; the same documents get the same slots.
     """
-    mixed = mixing.in_mix_order(docs.select("doc_id", "source", "text"), keep_slot=True)
+    mixed = mixing.schedule(docs.select("doc_id", "source", "text")).drop("mix_block")
     return bpe.encode_texts(mixed, jobs.tokenizer_path()).drop("text")
 
 
@@ -69,11 +69,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder.
 
-    The result has doc_id, source, mix_slot and token_ids and is sorted by mix_slot.
+    The result has doc_id, source, mix_slot and token_ids, in the order of the mix.
     """
     docs = read_table(spark, sf_dir, "documents")
     folder = fresh_workspace(spark, "corpus_pipeline")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
-    return docs.orderBy("mix_slot")
+    return docs.orderBy(*mixing.mix_order())

@@ -152,9 +152,9 @@ def test_token_ids_carry_the_mix(spark, tmp_path, monkeypatch):
     want = {r["doc_id"]: r["mix_slot"] for r in mixing.schedule(docs).collect()}
     assert len(set(want.values())) > 100
     docs.repartition(6).write.parquet(f"{tmp_path}/docs")
-    got = corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/docs"), "").write.parquet(f"{tmp_path}/ids")
+    got = spark.read.parquet(f"{tmp_path}/ids").collect()
     assert {r["doc_id"]: r["mix_slot"] for r in got} == want
-    assert [r["mix_slot"] for r in got] == sorted(want.values())
 
 
 def test_repeated_rows_stay_once_and_keep_their_text(spark):
@@ -228,3 +228,4 @@ def test_pipeline_keeps_texts_columns_and_names_languages(spark, tmp_path):
     assert all((r["n_spans"], r["mix_slot"], r["lang_pred"], r["score"]) == (7, 5, "x", 9.0) for r in got.values())
     tokens = corpus_pipeline.run(spark, str(folder)).collect()
     assert sorted(r["doc_id"] for r in tokens) == list(range(60)) and all(r["token_ids"] for r in tokens)
+    assert [r["mix_slot"] for r in tokens] == sorted(r["mix_slot"] for r in tokens)

@@ -125,19 +125,18 @@ def schedule(df: DataFrame, weights: dict | None = None, id_col: str = "doc_id",
     return dealt.join(placed, cell).drop(*cell)
 
 
+def mix_order(id_col: str = "doc_id") -> list[Column]:
+    """What to sort scheduled rows by: their slot, then a hash of their id."""
+    return [F.col("mix_slot"), F.xxhash64(F.col(id_col)), F.col(id_col)]
+
+
 def in_mix_order(df: DataFrame, weights: dict | None = None, id_col: str = "doc_id", source_col: str = "source",
-                 text_col: str = "text", keep_slot: bool = False) -> DataFrame:
+                 text_col: str = "text") -> DataFrame:
     """The rows of ``df`` sorted into the mix: partition by partition, slot by slot.
 
     Written out, part files in name order are the training order.  Spark reads
-    files back in another order, so a reader that needs the mix has to sort by
-    mix_slot, which ``keep_slot`` adds.  Within a slot, rows follow a hash of
-    their id.
+    files back in another order, so a reader that needs the mix takes the
+    slots from ``schedule`` and sorts by ``mix_order``.
     """
-    def step(rows: DataFrame) -> DataFrame:
-        mixed = schedule(rows, weights, id_col, source_col, text_col)
-        return mixed.orderBy("mix_slot", F.xxhash64(F.col(id_col)), F.col(id_col))
-
-    if keep_slot:
-        return step(df).drop("mix_block")
-    return with_own_columns(df, ("mix_block", "mix_slot"), step)
+    return with_own_columns(df, ("mix_block", "mix_slot"), lambda rows: schedule(
+        rows, weights, id_col, source_col, text_col).orderBy(*mix_order(id_col)))
