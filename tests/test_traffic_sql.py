@@ -67,3 +67,10 @@ def test_rolled_up_users_stay_within_bound_at_every_width(spark, tables):
     for key, (requests, users) in exact.items():
         assert found[key][0] == requests
         assert found[key][1] == users if users < 2 else abs(found[key][1] - users) <= 0.05 * users
+
+
+def test_approximate_users_need_no_fixed_memory_per_bucket(spark, tables):
+    """Buckets hold few users each, so their sketches must start small."""
+    folder, _ = tables
+    plan = traffic.approx_bucket_distinct_users_job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan

@@ -8,6 +8,7 @@ Output columns are named ``{column}_{measure}``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -46,6 +47,17 @@ def _measure(column: str, measure: Measure, dimensions: Sequence[str]) -> tuple[
     raise ValueError(f"unknown measure {measure!r}")
 
 
+def approx_distinct_count(column: str, error: float) -> Column:
+    """Estimated number of distinct non-null values, off by ``error`` of it as a rule.
+
+    The sketch of a group grows with its values, so a log with many small
+    groups needs little memory.
+    """
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / error))))
+    # A prefix, as sketches pass over empty texts.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col(column).cast("string")), F.lit(size)))
+
+
 def bucket_aggregate(df: DataFrame, dimensions: Sequence[str], bucket_col: str,
                      spec: Mapping[str, Sequence[Measure]] | None = None,
                      ratio: tuple[str, str, str] | None = ("requests_per_user", "user_id_size",
@@ -57,7 +69,7 @@ def bucket_aggregate(df: DataFrame, dimensions: Sequence[str], bucket_col: str,
     ``numerator / denominator`` column (``requests_per_user`` by default),
     NULL when the denominator is 0; it is a model input but not a base
     feature, so history operators do not lag it.  ``approx_distinct`` swaps
-    exact distinct counts for HyperLogLog++ with that relative error, for logs
+    exact distinct counts for HyperLogLog sketches with that relative error, for logs
     where one exact distinct count per bucket is too costly.
     """
     spec = dict(spec or GENERAL_SPEC)
@@ -70,7 +82,7 @@ def bucket_aggregate(df: DataFrame, dimensions: Sequence[str], bucket_col: str,
         for m in measures:
             name, expr = _measure(column, m, dims)
             if approx_distinct is not None and m == "nunique" and column not in dims:
-                expr = F.approx_count_distinct(F.col(column), approx_distinct)
+                expr = approx_distinct_count(column, approx_distinct)
             aggs.append(expr.cast("bigint").alias(name))
             names.append(name)
     out = keyed.groupBy(*dims, bucket_col).agg(*aggs)

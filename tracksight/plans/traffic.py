@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tracksight.functions.naming import bucket_column
 from tracksight.operators.aggregate import (
-    GENERAL_SPEC, NARROW_SPEC, Measure, bucket_aggregate,
+    GENERAL_SPEC, NARROW_SPEC, Measure, approx_distinct_count, bucket_aggregate,
 )
 from tracksight.operators.buckets import time_bucket, time_bucket_multi, with_epoch_seconds
 from tracksight.operators.dedup import dedup_requests
@@ -138,13 +138,13 @@ def bucket_aggregate_job(spark: SparkSession, data_dir: str,
 
 def approx_bucket_distinct_users_job(spark: SparkSession, data_dir: str,
                                      width: int = 30, rsd: float = 0.01) -> DataFrame:
-    """Requests and a HyperLogLog++ distinct-user estimate per route and bucket."""
+    """Requests and a HyperLogLog distinct-user estimate per route and bucket."""
     bucket = bucket_column(width)
     r = bucketed_requests(requests_table(spark, data_dir), width)
     return (r.where(F.col("route").isNotNull())
             .groupBy("route", bucket)
             .agg(F.count(F.lit(1)).alias("requests"),
-                 F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users")))
+                 approx_distinct_count("user_id", rsd).alias("approx_users")))
 
 
 def _route_series(spark: SparkSession, data_dir: str, **kw) -> EventFeatures:
