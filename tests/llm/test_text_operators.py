@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tracksight.llm import bpe, html_extract, language_id, quality, textbytes, toxicity
 from tracksight.llm.simhash import add_fingerprints
@@ -217,3 +218,14 @@ def test_empty_tables_and_missing_labels(spark):
     assert quality.judge_quality(some.limit(0), quality.fit_target(some.limit(0), some.limit(0))).count() == 0
     assert main_texts(spark, [(None, None)]) == [""]
     assert add_fingerprints(none).count() == 0
+
+
+def test_quality_target_learns_from_every_trusted_document(spark):
+    """Made-up texts: 4,500 trusted documents, each with a word of its own."""
+    documents = spark.range(4_500).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), "id").alias("text"))
+    model = quality.fit_target(documents, documents)
+    scores = quality.judge_quality(documents, model).select("doc_id", "target_score", (F.xxhash64("doc_id") % 2 == 0).alias("known")).toPandas()
+    unseen = scores[~scores.known].target_score
+    low, middle = np.quantile(unseen, [quality.TRUSTED_LOSS, 0.5])
+    assert model.threshold == pytest.approx(low - 0.5 * (middle - low), abs=1e-12)
+    assert (scores[scores.known].target_score > 0).mean() > 0.95

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracksight.llm.samples import labelled_texts
-from tracksight.llm.textbytes import SPACES, SpanHasher, append_columns, mix, pieces, prepare_workers, row_sums, utf8, words
+from tracksight.llm.textbytes import (
+    SPACES, SpanHasher, append_columns, mix, pieces, prepare_workers, row_sums, utf8, words, written,
+)
+from tracksight.operators.anomaly import exact_quantile
 
 BUCKET_BITS = 16
 LEAST_WORDS = 50
@@ -123,29 +125,26 @@ def corpus_counts(df: DataFrame, text_col: str = "text") -> np.ndarray:
     return out
 
 
-def fit_target(documents: DataFrame, trusted: DataFrame, sample_size: int = 4000) -> TargetModel:
-    """Compare trusted documents with the whole corpus.
+def fit_target(documents: DataFrame, trusted: DataFrame) -> TargetModel:
+    """Compare all trusted documents with the whole corpus.
 
-    ``trusted`` has the doc_id of documents that stand for what is wanted; at
-    most ``sample_size`` of them are read.  Half of the sample gives the
-    target's n-grams.  The other half, which those counts have not seen, sets
-    the threshold: it lets all but 0.2% of these documents pass, with a margin
-    below that.  Without trusted documents everything passes.
+    ``trusted`` has the doc_id of documents that stand for what is wanted.  One
+    half of them, by a hash of the id, gives the target's n-grams.  The other
+    half, which those counts have not seen, sets the threshold: it lets all but
+    0.2% of these documents pass, with a margin below that.  If a half has no
+    documents everything passes.
     """
-    raw = corpus_counts(documents)
-    sample = labelled_texts(documents, trusted.select("doc_id", F.lit(1).alias("label")), sample_size)
-    size = 1 << BUCKET_BITS
-    if len(sample) < 2:
-        return TargetModel(np.zeros(size), -np.inf)
-    texts = sample["text"].combine_chunks()
-    known, unseen = ([(data[offsets[i]: offsets[j]], offsets[i: j + 1] - offsets[i]) for i, j in pieces(offsets)]
-                     for data, offsets in (utf8(texts.take(pa.array(np.arange(k, len(texts), 2)))) for k in (0, 1)))
-    target = sum(ngram_counts(*part) for part in known)
+    texts = written(documents.where(F.col("text").isNotNull()).join(trusted.select("doc_id"), "doc_id", "left_semi").select(
+        "text", (F.xxhash64("doc_id") % 2 == 0).alias("known")), "trusted_texts")
+    raw, target = corpus_counts(documents), corpus_counts(texts.where("known"))
     expected = raw * (target.sum() / max(raw.sum(), 1))
     ratio = np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT))
-    scores = np.concatenate([mean_ratios(*part, ratio) for part in unseen])
-    low, middle = np.quantile(scores, [TRUSTED_LOSS, 0.5])
-    return TargetModel(ratio, float(low - 0.5 * (middle - low)))
+    scores = written(append_columns(texts.where("NOT known"), "text", [T.StructField("score", T.DoubleType())],
+                                    lambda: lambda data, offsets: [mean_ratios(data, offsets, ratio)]).select("score"), "trusted_scores")
+    low, middle = (exact_quantile(scores, "score", q) for q in (TRUSTED_LOSS, 0.5))
+    if not target.any() or low is None:
+        return TargetModel(np.zeros(1 << BUCKET_BITS), -np.inf)
+    return TargetModel(ratio, low - 0.5 * (middle - low))
 
 
 def judge_quality(df: DataFrame, model: TargetModel, text_col: str = "text") -> DataFrame:
