@@ -229,3 +229,23 @@ def test_quality_target_learns_from_every_trusted_document(spark):
     low, middle = np.quantile(unseen, [quality.TRUSTED_LOSS, 0.5])
     assert model.threshold == pytest.approx(low - 0.5 * (middle - low), abs=1e-12)
     assert (scores[scores.known].target_score > 0).mean() > 0.95
+
+
+def test_texts_are_filtered_before_they_are_shuffled(spark, monkeypatch, capsys):
+    """Made-up texts: no trusted document is lost before the join, and nearly all others are."""
+    plans = {}
+
+    def planned(df, name):
+        df.explain()
+        plans[name] = capsys.readouterr().out
+        return textbytes.written(df, name)
+
+    monkeypatch.setattr(quality, "written", planned)
+    documents = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), "id").alias("text"))
+    trusted = documents.where("doc_id % 10 = 3").select("doc_id")
+    likely = {r.doc_id for r in quality._likely_among(documents, trusted.union(trusted)).collect()}
+    assert likely >= set(range(3, 20_000, 10)) and len(likely) < 2_100
+    quality.fit_target(documents, trusted)
+    plan = plans["trusted_texts"]
+    # Plans list a step before its input: the texts pass the filter first, then the exchange of the join.
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning(doc_id") < plan.index("BroadcastHashJoin")

@@ -23,6 +23,7 @@ BUCKET_BITS = 16
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 TRUSTED_LOSS = 0.002
+FILTER_WORD_BITS = 18
 # Occurrences that an n-gram needs before its own ratio outweighs 'as in the corpus'.
 PRIOR_COUNT = 10
 
@@ -125,6 +126,19 @@ def corpus_counts(df: DataFrame, text_col: str = "text") -> np.ndarray:
     return out
 
 
+def _likely_among(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """All documents whose id is in ``ids``, and few others, so that a join need not shuffle every text.
+
+    Each id sets one of 16.8 million bits by its hash.  At most 262,144 words of
+    64 bits are broadcast; beyond some ten million ids fewer documents are left out.
+    """
+    hashed = F.xxhash64("doc_id")
+    word, bit = F.shiftrightunsigned(hashed, 64 - FILTER_WORD_BITS), hashed.bitwiseAND(F.lit(63)).cast("int")
+    words_set = ids.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    return (documents.withColumn("_word", word).join(F.broadcast(words_set), "_word")
+            .where(F.getbit("_bits", bit) == 1).drop("_word", "_bits"))
+
+
 def fit_target(documents: DataFrame, trusted: DataFrame) -> TargetModel:
     """Compare all trusted documents with the whole corpus.
 
@@ -134,8 +148,9 @@ def fit_target(documents: DataFrame, trusted: DataFrame) -> TargetModel:
     0.2% of these documents pass, with a margin below that.  If a half has no
     documents everything passes.
     """
-    texts = written(documents.where(F.col("text").isNotNull()).join(trusted.select("doc_id"), "doc_id", "left_semi").select(
-        "text", (F.xxhash64("doc_id") % 2 == 0).alias("known")), "trusted_texts")
+    ids = trusted.select("doc_id").distinct()  # an inner join, as Spark would move a semi join before the filter
+    texts = written(_likely_among(documents.where(F.col("text").isNotNull()), ids).join(
+        ids.hint("merge"), "doc_id").select("text", (F.xxhash64("doc_id") % 2 == 0).alias("known")), "trusted_texts")
     raw, target = corpus_counts(documents), corpus_counts(texts.where("known"))
     expected = raw * (target.sum() / max(raw.sum(), 1))
     ratio = np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT))
