@@ -78,6 +78,13 @@ def test_repeated_passages_are_exact_to_the_byte(spark):
     assert repeats.cut_repeats(df.limit(0)).collect() == []
 
 
+def test_texts_are_cut_and_decoded_in_one_python_pass(spark):
+    df = spark.createDataFrame([(1, "x" * 300), (2, "y" + "x" * 300)], "doc_id long, text string")
+    passes = [rows._jdf.queryExecution().executedPlan().toString().count("MapInArrow")
+              for rows in (repeats.remove_repeats(df), repeats.cut_repeats(df))]
+    assert passes[0] == passes[1] > 0
+
+
 def test_passages_with_many_surroundings_are_exact_too(spark, monkeypatch):
     monkeypatch.setattr(repeats, "MERGED_ROWS", 3)
     texts = passage_texts()

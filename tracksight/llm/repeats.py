@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracksight.llm.suffix_merge import repeated_starts
-from tracksight.llm.textbytes import SpanHasher, mix, pieces, prepare_workers, ragged_index, utf8, with_own_columns, written
+from tracksight.llm.textbytes import SpanHasher, mix, pieces, prepare_workers, ragged_index, utf8, written
 
 LENGTH = 200
 SPREAD = 150
@@ -199,17 +199,14 @@ def _cut(raw: np.ndarray, spans) -> tuple[np.ndarray, int]:
     return raw[~inside[:-1]], int(np.count_nonzero(inside[1:] & ~inside[:-1]) + inside[0])
 
 
-def cut_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add kept_bytes, n_bytes, n_removed and n_spans to every row; other columns stay.
+def _cut_rows(df: DataFrame, id_col: str, text_col: str, schema: T.StructType, finish) -> DataFrame:
+    """Rows of ``schema``: ``finish`` makes their columns from a batch of ``df``, its kept bytes and its counts.
 
-    Each byte of a 200-byte string that also starts elsewhere, in the same
-    text or another, is removed; repeated rows count as documents of their
-    own, so both lose what they share.  A null text is empty.  Existing
-    columns of the new names give way.
+    It runs where the texts are cut, as a second pass would keep another Python
+    worker, with a batch of its own, for every task.
     """
-    new = [T.StructField("kept_bytes", T.BinaryType()), *[T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")]]
-    fields = [f for f in df.schema.fields if f.name.lower() not in {x.name for x in new}]
-    keyed = df.select(*[f"`{f.name}`" for f in fields]).withColumn("_key", F.xxhash64(F.col(id_col), F.col(text_col)))
+    fields = df.schema.fields
+    keyed = df.withColumn("_key", F.xxhash64(F.col(id_col), F.col(text_col)))
     spans = repeated_spans(keyed.select(F.col("_key").alias("key"), F.coalesce(text_col, F.lit("")).alias("text")))
     rows = keyed.join(spans.withColumnsRenamed({"key": "_key", "spans": "_spans"}), "_key", "left").select(
         *[f"`{f.name}`" for f in fields], "_spans")
@@ -224,11 +221,26 @@ def cut_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
                 left, stretches = _cut(raw, found.values) if found.is_valid else (raw, 0)
                 kept.append(left.tobytes())
                 counts.append((len(raw), len(raw) - len(left), stretches))
-            columns = [pa.array(c, pa.int64()) for c in zip(*counts)] or [pa.array([], pa.int64())] * 3
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(kept, pa.binary()), *columns],
-                                             names=[*[f.name for f in fields], *[f.name for f in new]])
+            yield pa.RecordBatch.from_arrays(finish(batch.columns[:-1], kept, counts), names=schema.names)
+
+    return rows.mapInArrow(run, schema)
 
-    return rows.mapInArrow(run, T.StructType([*fields, *new]))
+
+def cut_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Add kept_bytes, n_bytes, n_removed and n_spans to every row; other columns stay.
+
+    Each byte of a 200-byte string that also starts elsewhere, in the same
+    text or another, is removed; repeated rows count as documents of their
+    own, so both lose what they share.  A null text is empty.  Existing
+    columns of the new names give way.
+    """
+    new = [T.StructField("kept_bytes", T.BinaryType()), *[T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")]]
+    fields = [f for f in df.schema.fields if f.name.lower() not in {x.name for x in new}]
+
+    def finish(columns, kept, counts):
+        return [*columns, pa.array(kept, pa.binary()), *([pa.array(c, pa.int64()) for c in zip(*counts)] or [pa.array([], pa.int64())] * 3)]
+
+    return _cut_rows(df.select(*[f"`{f.name}`" for f in fields]), id_col, text_col, T.StructType([*fields, *new]), finish)
 
 
 def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -237,16 +249,10 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     A character of which only some bytes were repeated goes as a whole.  Null
     texts stay null.
     """
-    def step(rows: DataFrame) -> DataFrame:
-        cut = cut_repeats(rows, id_col, text_col)
-        at, kept = cut.columns.index(text_col), cut.columns.index("kept_bytes")
-
-        def run(batches):
-            for batch in batches:
-                texts = [None if text is None else left.decode(errors="ignore")
-                         for text, left in zip(batch.column(at).to_pylist(), batch.column(kept).to_pylist())]
-                yield batch.set_column(at, text_col, pa.array(texts, pa.string()))
+    at = df.columns.index(text_col)
 
-        return cut.mapInArrow(run, cut.schema)
+    def finish(columns, kept, counts):
+        texts = [left.decode(errors="ignore") if text.is_valid else None for text, left in zip(columns[at], kept)]
+        return [*columns[:at], pa.array(texts, pa.string()), *columns[at + 1:]]
 
-    return with_own_columns(df, ("kept_bytes", "n_bytes", "n_removed", "n_spans"), step)
+    return _cut_rows(df, id_col, text_col, df.schema, finish)
